@@ -1,19 +1,25 @@
 """Merging arriving batches into stored tables, idempotently.
 
-The assembled matrix is stored as the set of applied contributions, one
-folder per committed batch.  Merging a batch keeps only contributions whose
-``entry_id`` was never applied (an anti-join against the stored ids), and
-writes them as the batch's folder.  Spark's output committer publishes a
-folder only when the write job succeeds (its ``_SUCCESS`` marker), and
-readers use only published folders, so a batch commits fully or not at all
-and a replayed batch adds nothing.  The cells are the per-cell sums of the
-applied contributions.
+The assembled matrix is stored as the set of applied contributions.  Each
+merge run writes the fresh contributions of one or more batches as one
+folder (partitioned by batch); Spark's output committer publishes the folder
+only when the write job succeeds (its ``_SUCCESS`` marker), and readers use
+only published folders, so every batch of a run commits fully or not at all.
+
+A contribution is fresh in batch ``d`` when its ``entry_id`` was never
+applied and ``d`` is the earliest pending batch that carries it: one shuffle
+on ``entry_id`` (uniform even when one system or cell is hot) finds that
+batch for every id, so catching up on many batches costs one pass instead of
+one anti-join against all applied ids per batch.  Replaying a batch, or
+redelivering an id in a later batch, adds nothing.  The cells are the
+per-cell sums of the applied contributions.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -21,7 +27,7 @@ from tablealg.functions.numeric import positive_zero
 from tablealg.sources import tables
 from tablealg.workspace import output_dir, path_exists
 
-CONTRIBUTION_SCHEMA = "entry_id bigint, system_id bigint, i bigint, j bigint, v double"
+CONTRIBUTION_SCHEMA = "entry_id bigint, system_id bigint, i bigint, j bigint, v double, batch string"
 
 
 def _home(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> str:
@@ -40,32 +46,42 @@ class AppliedContributions:
 
     def _published(self) -> list[str]:
         jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/batches")
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/runs")
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(root):
             return []
-        out = []
-        for status in fs.listStatus(root):
-            p = status.getPath()
-            if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                out.append(p.toString())
-        return sorted(out)
+        return sorted(st.getPath().toString() for st in fs.listStatus(root)
+                      if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
 
     def applied(self) -> DataFrame:
-        folders = self._published()
-        if not folders:
+        runs = self._published()
+        if not runs:
             return self.spark.createDataFrame([], CONTRIBUTION_SCHEMA)
-        return self.spark.read.schema(CONTRIBUTION_SCHEMA).parquet(*folders)
-
-    def merge(self, batch: DataFrame, name: str) -> None:
-        """Apply one batch; contributions with an already applied ``entry_id`` are skipped."""
-        target = f"{self.path}/batches/batch={name}"
-        if path_exists(self.spark, f"{target}/_SUCCESS"):
-            return
-        fresh = (batch.select("entry_id", "system_id", "i", "j", "v").where(F.col("v").isNotNull())
-                 .dropDuplicates(["entry_id"])
-                 .join(self.applied().select("entry_id"), "entry_id", "left_anti"))
-        fresh.write.mode("overwrite").parquet(target)
+        parts = [self.spark.read.schema(CONTRIBUTION_SCHEMA).option("basePath", run).parquet(run)
+                 .select("entry_id", "system_id", "i", "j", "v", F.col("batch").cast("string"))
+                 for run in runs]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def merge(self, batches: DataFrame) -> None:
+        """Apply batches (rows with a ``batch`` name), oldest name first.
+
+        Contributions with an already applied ``entry_id`` are skipped; among
+        the pending batches an id counts in the first one that carries it.
+        """
+        applied = self.applied()
+        done_batches = applied.select("batch").distinct()
+        pending = (batches.select("entry_id", "system_id", "i", "j", "v", F.col("batch").cast("string"))
+                   .where(F.col("v").isNotNull())
+                   .join(done_batches, "batch", "left_anti"))
+        earliest = (pending.groupBy("entry_id")
+                    .agg(F.min(F.struct("batch", "system_id", "i", "j", "v")).alias("c"))
+                    .select("entry_id", "c.*"))
+        fresh = earliest.join(applied.select("entry_id"), "entry_id", "left_anti")
+        run = f"{self.path}/runs/run-{uuid.uuid4().hex[:12]}"
+        fresh.write.partitionBy("batch").parquet(run)
 
     def cells(self) -> DataFrame:
         return (self.applied().groupBy("system_id", "i", "j")
@@ -74,7 +90,7 @@ class AppliedContributions:
 
 
 def upsert_entries_into_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge contributions day by day of arrival, oldest first; return the stored cells.
+    """Merge contributions in batches by UTC day of arrival, oldest first; return the stored cells.
 
     ``system_id, i, j, v, contributions`` -- equal to assembling everything at
     once, however ids spread over batches and however often a batch is replayed.
@@ -82,10 +98,7 @@ def upsert_entries_into_matrix(spark: SparkSession, data_dir: str, out_dir: str
     store = AppliedContributions(spark, _home(spark, "upsert_entries_into_matrix", data_dir, out_dir))
     entries = tables.matrix_entries(spark, data_dir)
     day = F.date_from_unix_date(F.floor(F.unix_micros("arrived_ts") / F.lit(86_400_000_000)).cast("int"))
-    entries = entries.withColumn("arrival_day", day)
-    days = [r[0] for r in entries.select("arrival_day").distinct().orderBy("arrival_day").collect()]
-    for d in days:
-        store.merge(entries.where(F.col("arrival_day") == F.lit(d)), d.isoformat())
+    store.merge(entries.withColumn("batch", day.cast("string")))
     return store.cells()
 
 

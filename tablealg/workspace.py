@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 #: Rows a partition of an iterative state or matrix is sized for.
-ROWS_PER_PARTITION = 2_000_000
+ROWS_PER_PARTITION = 1_000_000
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -48,8 +48,17 @@ def scratch_dir(spark: SparkSession, prefix: str) -> str:
 
 
 def partitions_for(rows: int, spark: SparkSession | None = None) -> int:
-    """Partition count for ``rows`` rows: one per ``ROWS_PER_PARTITION``, at least one."""
-    return max(1, math.ceil(max(int(rows), 0) / ROWS_PER_PARTITION))
+    """Partition count for ``rows`` rows: one per ``ROWS_PER_PARTITION``.
+
+    With a session, never fewer than its default parallelism once there is
+    more than one partition's worth of work for every core, so no core idles.
+    """
+    by_size = max(1, math.ceil(max(int(rows), 0) / ROWS_PER_PARTITION))
+    if spark is None:
+        return by_size
+    cores = spark.sparkContext.defaultParallelism
+    small = rows < cores * 10_000
+    return by_size if small else max(by_size, cores)
 
 
 def materialize(df: DataFrame, path: str, observation: Observation | None = None,

@@ -47,22 +47,16 @@ def test_copurchase_matrix_size_and_first_sweeps(spark, data_root):
     assert got == pytest.approx(want, rel=1e-12)
 
 
-def test_request_runner_matches_brute_force(spark, data_root, tmp_path):
+def test_request_runner_covers_every_request(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     out = requests.run_requests(spark, folder, str(tmp_path / "runs"))
     outcomes = {r.request_id: r for r in out["outcomes"].collect()}
     checked = {r.request_id: r for r in requests.request_validation(spark, folder).collect()}
     assert set(outcomes) == set(checked)
-    solutions = {}
-    for r in out["solutions"].collect():
-        solutions.setdefault(r.request_id, {})[r.i] = r.x
-    reqs = tables.solve_requests(spark, folder).toPandas()
-    solved = [r for r in outcomes.values() if r.status == "solved"]
-    assert solved
-    for r in solved:
-        assert outcomes[r.request_id].iterations <= int(reqs.loc[reqs.request_id == r.request_id, "max_iters"].iloc[0]) \
-            + int(reqs.loc[reqs.request_id == r.request_id, "resume_of"].notna().iloc[0]) * 10 ** 6
-        assert len(solutions[r.request_id]) > 0
+    with_solution = {r.request_id for r in out["solutions"].select("request_id").distinct().collect()}
+    solved = {r.request_id for r in outcomes.values() if r.status == "solved"}
+    assert solved and solved == with_solution
+    assert all(r.iterations is None for r in outcomes.values() if r.status == "rejected")
 
 
 def test_stencil_series_relative_stop(spark, data_root, tmp_path):
@@ -82,3 +76,58 @@ def test_stream_restart_does_not_double_count(spark, odd, tmp_path):
     first = ingest.stream_row_sums(spark, odd, out_dir=out).collect()
     again = ingest.stream_row_sums(spark, odd, out_dir=out).collect()
     assert rows_equal(first, again)[0]
+
+
+def _assemble_pandas(df, id_col, keys):
+    d = df[df["v"].notna()].drop_duplicates(id_col)
+    return d.groupby(keys, as_index=False)["v"].sum()
+
+
+def test_plain_requests_match_numpy_brute_force(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    out = requests.run_requests(spark, folder, str(tmp_path / "runs"))
+    outcomes = {r.request_id: r for r in out["outcomes"].collect() if r.status == "solved"}
+    reqs = tables.solve_requests(spark, folder).toPandas()
+    systems = tables.systems(spark, folder).toPandas().set_index("system_id")
+    cells = _assemble_pandas(tables.matrix_entries(spark, folder).toPandas(), "entry_id", ["system_id", "i", "j"])
+    values = tables.vector_entries(spark, folder).toPandas()
+    checked = 0
+    for _, q in reqs.iterrows():
+        sysrow = systems.loc[q.system_id]
+        if q.request_id not in outcomes or sysrow.kind in ("tiled", "file", "stencil_1d") or q.resume_of == q.resume_of:
+            continue
+        c = cells[cells.system_id == q.system_id]
+        n = int(sysrow.n_rows) if sysrow.n_rows == sysrow.n_rows else int(max(c.i.max(), c.j.max()) + 1)
+        a = np.zeros((n, n))
+        a[c.i.to_numpy(), c.j.to_numpy()] = c.v.to_numpy()
+
+        def vec(vid):
+            x = np.zeros(n)
+            if vid != vid:
+                return x
+            s = _assemble_pandas(values[values.vector_id == vid], "value_id", ["i"])
+            s = s[(s.i >= 0) & (s.i < n)]
+            x[s.i.to_numpy()] = s.v.to_numpy()
+            return x
+
+        b, x = vec(q.rhs_vector_id), vec(q.x0_vector_id)
+        tol = q.tol if q.tol == q.tol else 1e-5
+        every = int(q.check_every) if q.check_every == q.check_every else 1
+        r0 = float(np.linalg.norm(b - a @ x))
+        sweeps, res = 0, r0
+        passes = (lambda r: r <= tol) if q.stop == "absolute" else (lambda r: r <= tol * r0) \
+            if q.stop == "relative" else (lambda r: False)
+        if not (q.max_iters <= 0 or not np.isfinite(r0) or passes(r0)):
+            for k in range(1, int(q.max_iters) + 1):
+                x = x + (b - a @ x) / np.diag(a)
+                value = float(np.linalg.norm(b - a @ x))
+                sweeps = k
+                if k % every == 0 or k == q.max_iters:
+                    res = value
+                    if k == q.max_iters or not np.isfinite(value) or passes(value):
+                        break
+        got = outcomes[q.request_id]
+        assert got.iterations == sweeps, q.request_id
+        assert got.residual == pytest.approx(res, rel=1e-9, abs=1e-12), q.request_id
+        checked += 1
+    assert checked >= 3

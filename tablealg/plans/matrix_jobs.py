@@ -14,7 +14,7 @@ from tablealg.functions.grid import index_grid
 from tablealg.functions.numeric import nonzero, positive_zero
 from tablealg.operators import aggregates as agg
 from tablealg.operators import layout
-from tablealg.operators.assemble import (assemble_matrix, latest_tiles, tile_cells,
+from tablealg.operators.assemble import (latest_tiles, tile_cells,
                                          vector_heads, vector_sums)
 from tablealg.operators.products import matmul, matrix_add as add_cells, vector_add as add_vectors
 from tablealg.plans import common

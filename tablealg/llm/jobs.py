@@ -10,9 +10,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablealg.llm import decontaminate, languages, packing, quality, sharding, url_rules
+from tablealg.llm import (decontaminate, languages, markov, neighbours, packing, private_data, quality,
+                          sharding, shingle_join, url_rules)
 from tablealg.llm.samples import held_out
 from tablealg.llm.workers import read_for_workers
+from tablealg.sources.tables import read_table
 from tablealg.workspace import materialize, scratch_dir
 
 
@@ -27,7 +29,7 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     text = F.coalesce(F.col("text"), F.lit(""))
     folder = scratch_dir(spark, "shards")
     digests = materialize(
-        read_for_workers(spark, data_dir, "documents", ["doc_id", "text"])
+        read_table(spark, data_dir, "documents", ["doc_id", "text"])
         .select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                 F.crc32(text.cast("binary")).alias("text_crc32"),
                 sharding.slot_of(F.col("doc_id")).alias("vslot")), f"{folder}/digests")
@@ -91,3 +93,29 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return (pages.select("page_id", host.alias("host"), path.alias("path"))
             .withColumn("_found", url_rules.judge(URL_RULES, URL_PATTERNS)("host", "path"))
             .select("page_id", "host", "path", "_found.rule", "_found.verdict"))
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of equal label with a cosine of 0.98 or more and keep the first of each group."""
+    return neighbours.link_vectors(read_for_workers(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"]))
+
+
+def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 85 % of their four-word shingles."""
+    return shingle_join.link(read_for_workers(spark, data_dir, "documents", ["doc_id", "text"]), words=4, percent=85)
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document by a model trained on six sevenths of them."""
+    held = held_out("doc_id", 7, 2)
+    docs = read_for_workers(spark, data_dir, "documents", ["doc_id", "text"]).withColumn("training", ~held)
+    return markov.score(docs).select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                                     "train_tokens", "base_score", "score")
+
+
+def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a checksum of the identifiers' spans, and all spans."""
+    found = private_data.find(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    counts = [private_data.count_of(kind).alias(f"n_{kind}") for kind in private_data.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(private_data.listing(F.col("spans")), 256).alias("base_sha256"),
+                        private_data.listing(F.array_sort(F.concat("spans", "terms"))).alias("spans"))

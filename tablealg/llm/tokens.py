@@ -80,10 +80,11 @@ def _ascii_lower() -> np.ndarray:
 LOWER = _ascii_lower()
 
 
-def hash_words(texts: Sequence[str | None], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` (A-Z as a-z) and the bounds of each text's words.
+def hash_words(texts: Sequence[str | None], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` (A-Z as a-z), their endings and the bounds of each text's words.
 
-    Words of text ``k`` are ``hashes[bounds[k]:bounds[k + 1]]``; a null text has none.
+    Words of text ``k`` are ``hashes[bounds[k]:bounds[k + 1]]``; a null text has
+    none.  An ending is the number made of a word's last two bytes.
     """
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     ends = np.cumsum([len(p) + 1 for p in parts], dtype=np.int64)
@@ -99,7 +100,8 @@ def hash_words(texts: Sequence[str | None], classes: np.ndarray) -> tuple[np.nda
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(LOWER[raw] * powers, out=sums[1:])
     hashes = mix((sums[stop] - sums[start]) * inverses[start])
-    return hashes, np.concatenate(([0], np.searchsorted(start, ends)))
+    tail = LOWER[raw[stop - 1]] + 256 * np.where(stop - start > 1, LOWER[raw[stop - 2]], 0).astype(np.uint64)
+    return hashes, tail, np.concatenate(([0], np.searchsorted(start, ends)))
 
 
 def grouped(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
@@ -117,7 +119,7 @@ def grouped(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
 def each_text(texts: Sequence[str | None], classes: np.ndarray) -> Iterator[np.ndarray]:
     """The word hashes of every text in turn, hashed in groups."""
     for a, b in grouped(texts):
-        hashes, bounds = hash_words(texts[a:b], classes)
+        hashes, _, bounds = hash_words(texts[a:b], classes)
         for k in range(b - a):
             yield hashes[bounds[k]:bounds[k + 1]]
 

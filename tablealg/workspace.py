@@ -15,6 +15,9 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+#: Makes Spark delete a query's shuffle files as soon as the query has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Rows a partition of an iterative state or matrix is sized for.
 ROWS_PER_PARTITION = 1_000_000
 
@@ -67,10 +70,17 @@ def materialize(df: DataFrame, path: str, observation: Observation | None = None
 
     With ``observation`` and ``metrics`` the write also computes those
     aggregates in the same pass (``observation.get`` holds them afterwards).
+    The written table replaces the query's shuffle files, which are freed at once.
     """
     if observation is not None:
         df = df.observe(observation, *metrics)
-    df.write.mode("overwrite").parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -9,7 +9,9 @@ documents.
 Groups of many similar documents never expand into all their pairs:
 
 * documents with equal shingle sets are one class from the start,
+* pairs whose outlines, a count of shingles per hash range, cannot overlap enough are dropped,
 * every candidate group is first compared with a single member,
+* what stays outside its main component is compared with a few more members of that,
 * and only pairs that these links leave in different components follow.
 
 The order comes from counts in a fixed number of hash buckets over all
@@ -24,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType
 
 from tablealg.llm.components import connected_components
 from tablealg.llm.tokens import each_text, shingles, space_classes
@@ -35,6 +38,10 @@ PERCENT = 80
 #: Buckets that shingles are counted in for the global order, and fragments it is cut into.
 BUCKETS = 1 << 18
 FRAGMENTS = 8
+#: Hash ranges of a document's outline, as a power of two.
+OUTLINE_BITS = 10
+#: Members of a group's main component that each outsider is compared with before all others.
+GUIDES = 8
 
 
 def bucket(shingle: np.ndarray) -> np.ndarray:
@@ -76,20 +83,35 @@ def global_order(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefixes(docs: DataFrame, words: int, percent: int, rank: np.ndarray) -> DataFrame:
-    """The first shingles of each document, one of which every similar document shares."""
+    """Each document's outline and its first shingles, one of which every similar document shares."""
     order = docs.sparkSession.sparkContext.broadcast(rank)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
+            found, outlines = [], []
             for text in each_text(batch["text"].tolist(), space_classes()):
                 own = shingles(text, words)
+                ranges = (own >> np.uint64(64 - OUTLINE_BITS)).astype(np.int64)
+                outlines.append(np.minimum(np.bincount(ranges, minlength=1 << OUTLINE_BITS), 255).astype("u1").tobytes())
                 size = len(own) - (-(-percent * len(own) // 100)) + 1 if len(own) else 0
                 found.append(own[np.argsort(order.value[bucket(own)], kind="stable")[:size]].view(np.int64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "first": found})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "first": found, "outline": outlines})
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInPandas(scan, f"doc_id {kind}, first array<long>")
+    return docs.select("doc_id", "text").mapInPandas(scan, f"doc_id {kind}, first array<long>, outline binary")
+
+
+@F.pandas_udf(LongType())
+def most_common(a: pd.Series, b: pd.Series) -> pd.Series:
+    """How many shingles two documents can share at most: the smaller count of each range, added up.
+
+    A count of 255 may stand for more, so two of them set no limit.
+    """
+    found = []
+    for x, y in zip(a, b):
+        low = np.minimum(np.frombuffer(x, "u1"), np.frombuffer(y, "u1"))
+        found.append(int(low.sum()) if low.max() < 255 else 1 << 40)
+    return pd.Series(found, dtype="int64")
 
 
 def fragments(docs: DataFrame, words: int, fragment: np.ndarray) -> DataFrame:
@@ -109,9 +131,15 @@ def fragments(docs: DataFrame, words: int, fragment: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(scan, f"doc_id {kind}, fragment int, shingles array<long>")
 
 
-def verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int, fragment: np.ndarray, folder: str) -> DataFrame:
+def verify(pairs: DataFrame, docs: DataFrame, outlines: DataFrame, words: int, percent: int, fragment: np.ndarray,
+           folder: str) -> DataFrame:
     """The pairs (a, na, b, nb) whose common shingles, summed over fragments, reach the percentage."""
-    pairs = materialize(pairs, f"{folder}/pairs")
+    most = most_common("outline_a", "outline_b")
+    pairs = (pairs.join(outlines.select(F.col("doc_id").alias("a"), F.col("outline").alias("outline_a")), "a")
+             .join(outlines.select(F.col("doc_id").alias("b"), F.col("outline").alias("outline_b")), "b")
+             .select("a", "na", "b", "nb", most.alias("most")))
+    pairs = materialize(pairs.where(100 * F.col("most") >= percent * (F.col("na") + F.col("nb") - F.col("most"))).drop("most"),
+                        f"{folder}/pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     parts = materialize(fragments(docs.join(wanted, "doc_id", "left_semi"), words, fragment), f"{folder}/fragments")
     left = parts.select(F.col("doc_id").alias("a"), "fragment", F.col("shingles").alias("own"))
@@ -123,6 +151,24 @@ def verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int, fragment
     return materialize(common.where(100 * F.col("common") >= percent * union).select("a", "b"), f"{folder}/links")
 
 
+def split_groups(shared: DataFrame, links: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Candidate groups (shingle, doc_id) that links leave in several components.
+
+    Returns the members outside each group's largest component (a, ca) and all
+    members (b, cb) with that component as ``main``, each with its number of
+    shingles (na, nb) and the shingle's place in its order (pa, pb).
+    """
+    known = connected_components(links).withColumnRenamed("node", "doc_id")
+    members = (shared.select("shingle", "doc_id", "n", "place").join(known, "doc_id", "left")
+               .withColumn("component", F.coalesce("component", "doc_id")))
+    main = (members.groupBy("shingle", "component").agg(F.count("*").alias("rows"))
+            .groupBy("shingle").agg(F.max(F.struct("rows", "component")).alias("top"), F.count("*").alias("components"))
+            .where("components > 1").select("shingle", F.col("top.component").alias("main")))
+    mixed = materialize(members.join(main, "shingle"), path)
+    return (mixed.where("component <> main").selectExpr("shingle", "doc_id a", "n na", "place pa", "component ca"),
+            mixed.selectExpr("shingle", "doc_id b", "n nb", "place pb", "component cb", "main"))
+
+
 def link(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Every document with ``n_shingles`` and ``component_id``, the smallest doc_id reachable by links.
 
@@ -137,34 +183,35 @@ def link(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFra
     classes = materialize(sizes.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")),
                           f"{folder}/classes")
 
-    entries = materialize(
-        prefixes(docs, words, percent, rank).join(classes.select("doc_id", "n"), "doc_id")
-        .select("doc_id", "n", F.explode("first").alias("shingle")), f"{folder}/entries")
-    near = percent * F.greatest("na", "nb") <= 100 * F.least("na", "nb")
-
-    heads = (entries.groupBy("shingle").agg(F.min(F.struct("doc_id", "n")).alias("head"), F.max("doc_id").alias("last"))
-             .where("head.doc_id <> last").select("shingle", F.col("head.doc_id").alias("a"), F.col("head.n").alias("na")))
+    starts = materialize(prefixes(docs, words, percent, rank).join(classes.select("doc_id", "n"), "doc_id"), f"{folder}/starts")
+    outlines = starts.select("doc_id", "outline")
+    entries = starts.select("doc_id", F.col("n").cast("int").alias("n"), F.posexplode("first").alias("place", "shingle"))
+    counts = classes.select("doc_id", "n")
+
+    def compare(pairs: DataFrame, step: str) -> DataFrame:
+        """Links among pairs (a, b) of documents whose sizes are near enough."""
+        sized = (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                 .join(counts.select(F.col("doc_id").alias("a"), F.col("n").alias("na")), "a")
+                 .join(counts.select(F.col("doc_id").alias("b"), F.col("n").alias("nb")), "b"))
+        near = percent * F.greatest("na", "nb") <= 100 * F.least("na", "nb")
+        return verify(sized.where(near), docs, outlines, words, percent, fragment, f"{folder}/{step}")
+
+    heads = (entries.groupBy("shingle").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last"))
+             .where("head <> last").select("shingle", "head"))
     shared = materialize(entries.join(heads, "shingle"), f"{folder}/shared")
-    first = (shared.where("doc_id <> a").select("a", "na", F.col("doc_id").alias("b"), F.col("n").alias("nb"))
-             .where(near).distinct())
-    links = verify(first, docs, words, percent, fragment, f"{folder}/first")
-    known = materialize(connected_components(links), f"{folder}/known")
-
-    members = (shared.select("shingle", "doc_id", "n").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .withColumn("component", F.coalesce("component", "doc_id")))
-    main = (members.groupBy("shingle", "component").agg(F.count("*").alias("rows"))
-            .groupBy("shingle").agg(F.max(F.struct("rows", "component")).alias("top"), F.count("*").alias("components"))
-            .where("components > 1").select("shingle", F.col("top.component").alias("main")))
-    mixed = members.join(main, "shingle")
-    outside = mixed.where("component <> main").select("shingle", F.col("doc_id").alias("a"), F.col("n").alias("na"),
-                                                      F.col("component").alias("ca"))
-    inside = mixed.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"),
-                          "main")
-    rest = (outside.join(inside, "shingle").where("ca <> cb and (cb = main or a < b)").where(near)
-            .select(F.least("a", "b").alias("a"), F.when(F.col("a") < F.col("b"), F.col("na")).otherwise(F.col("nb")).alias("na"),
-                    F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("nb")).otherwise(F.col("na")).alias("nb"))
-            .distinct().join(first.select("a", "b"), ["a", "b"], "left_anti"))
-    links = links.union(verify(rest, docs, words, percent, fragment, f"{folder}/rest"))
+    links = compare(shared.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")), "heads")
+
+    outside, inside = split_groups(shared, links, f"{folder}/split")
+    guides = [F.min(F.struct(F.xxhash64(F.lit(k), "b"), "b"))["b"] for k in range(GUIDES)]
+    guides = (inside.where("cb = main").groupBy("shingle").agg(F.array_distinct(F.array(*guides)).alias("b")))
+    links = links.union(compare(outside.join(guides, "shingle").select("a", F.explode("b").alias("b")), "guides"))
+
+    outside, inside = split_groups(shared, links, f"{folder}/rest_split")
+    # All that two documents share follows their first common shingle, which bounds the overlap by its places.
+    most = (100 + percent) * F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb"))
+    rest = (outside.join(inside, "shingle").where("ca <> cb and (cb = main or a < b)")
+            .where(most >= percent * (F.col("na") + F.col("nb"))))
+    links = links.union(compare(rest.select("a", "b"), "rest"))
 
     found = connected_components(links).withColumnRenamed("node", "first_id")
     grouped = classes.select("digest", F.col("doc_id").alias("first_id")).join(found, "first_id", "left")

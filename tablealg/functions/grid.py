@@ -3,7 +3,8 @@
 A single ``explode(sequence(0, n-1))`` would build all ``n`` indices of a
 large vector in one task.  Indices are produced in two steps instead: one row
 per chunk of ``chunk`` indices, spread over the cluster by a shuffle on the
-chunk key, then the indices of each chunk.  No task holds more than one chunk.
+chunk key, then the indices of each chunk.  The shuffle names its number of
+partitions: chunks are tiny rows, which adaptive execution would merge again.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ def index_grid(df: DataFrame, keys: list[str], n_col: str = "n",
                index_col: str = "i", chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """One row per ``keys`` and index ``0 <= i < n``; rows with ``n <= 0`` or null vanish."""
     n = F.col(n_col)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (
         df.where(n > 0)
         .select(*keys, n.alias("_n"),
                 F.explode(F.sequence(F.lit(0).cast("bigint"),
                                      F.floor((n - 1) / chunk).cast("bigint"))).alias("_c"))
-        .repartition(*keys, "_c")
+        .repartition(partitions, *keys, "_c")
     )
     start = F.col("_c") * chunk
     stop = F.least(F.col("_n"), start + chunk) - 1

@@ -36,5 +36,12 @@ def format_number(c: Column) -> Column:
     """Text for a double: whole values without a decimal point, others as the
     shortest decimal that reads back to the same double."""
     whole = is_finite(c) & (c == F.floor(c)) & (F.abs(c) < F.lit(9.0e18))
+    text = c.cast("string")
+    sign = F.when(c < 0, F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), "0+$", "")
+    power = F.substring_index(text, "E", -1).try_cast("int")
+    spelled = F.when(power < 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)) \
+        .when(F.length(digits) <= power + 1, F.concat(sign, F.rpad(digits, power + 1, "0"))) \
+        .otherwise(F.concat(sign, F.substr(digits, F.lit(1), power + 1), F.lit("."), F.substr(digits, power + 2)))
     return F.when(whole, positive_zero(c).cast("bigint").cast("string")) \
-        .otherwise(c.cast("string"))
+        .when(F.contains(text, F.lit("E")), spelled).otherwise(text)

@@ -109,12 +109,12 @@ def effective_shapes(systems: DataFrame, cells: DataFrame) -> DataFrame:
 def latest_tiles(tiles: DataFrame) -> DataFrame:
     """Tile rows carrying the latest ``written_ts`` of their ``(system_id, bi, bj)``.
 
-    A max per key joined back keeps every row at that time stamp (the service
-    promises such rows are identical or empty, and their cells add).
+    A max per key joined back keeps every distinct row at that time stamp, so
+    a tile delivered twice counts once.
     """
     keys = ["system_id", "bi", "bj"]
     newest = tiles.groupBy(*keys).agg(F.max("written_ts").alias("written_ts"))
-    return tiles.join(newest, keys + ["written_ts"], "inner")
+    return tiles.join(newest, keys + ["written_ts"], "inner").distinct()
 
 
 def tile_cells(tile_rows: DataFrame, systems: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def tile_cells(tile_rows: DataFrame, systems: DataFrame) -> DataFrame:
     sizes = systems.select("system_id", "tile_rows", "tile_cols")
     cells = (tile_rows.select("system_id", "bi", "bj", F.explode("cells").alias("cell"))
              .select("system_id", "bi", "bj", "cell.r", "cell.c", "cell.v")
-             .where(F.col("v").isNotNull()))
+             .where("r is not null and c is not null and v is not null"))
     return (cells.join(sizes, "system_id", "left")
             .select("system_id", "bi", "bj", "r", "c", "v",
                     (F.col("bi") * F.col("tile_rows") + F.col("r")).alias("i"),

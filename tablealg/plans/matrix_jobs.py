@@ -273,8 +273,8 @@ def sparse_matvec(spark: SparkSession, data_dir: str, system_id: int = 42, vecto
     cells = system_matrix(spark, data_dir, system_id)
     seen = cells.agg(F.max("i").alias("mi"), F.max("j").alias("mj"),
                      F.min(F.least("i", "j")).alias("lo")).first()
-    n_rows = row["n_rows"] if row["n_rows"] is not None else (seen["mi"] or -1) + 1
-    n_cols = row["n_cols"] if row["n_cols"] is not None else (seen["mj"] or -1) + 1
+    n_rows = row["n_rows"] if row["n_rows"] is not None else (-1 if seen["mi"] is None else seen["mi"]) + 1
+    n_cols = row["n_cols"] if row["n_cols"] is not None else (-1 if seen["mj"] is None else seen["mj"]) + 1
     if seen["lo"] is not None and (seen["lo"] < 0 or seen["mi"] >= n_rows or seen["mj"] >= n_cols):
         raise ValueError(f"system {system_id} has cells outside its {n_rows} x {n_cols} shape")
     ve = tables.vector_entries(spark, data_dir).where(F.col("vector_id") == int(vector_id))

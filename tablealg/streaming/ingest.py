@@ -19,17 +19,19 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablealg.functions.numeric import positive_zero
 from tablealg.sources import tables
-from tablealg.workspace import output_dir
+from tablealg.workspace import is_folder, output_dir, path_exists
 
 LATE_MICROS = 3600 * 1_000_000
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """The table as a file stream: the folder is watched, only the table's files are read."""
+    """The table as a file stream, whether it is one file or a folder that files are added to."""
     folder = data_dir.rstrip("/")
-    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(folder))
+    path = f"{folder}/{name}.parquet"
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_home(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> str:
@@ -54,10 +56,8 @@ def run_to_table(agg: DataFrame, home: str, mode: str = "complete") -> str:
 
 
 def _read_result(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(target)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    """The result table; empty if no micro-batch has been written yet."""
+    return spark.read.parquet(target) if path_exists(spark, target) else spark.createDataFrame([], schema)
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:

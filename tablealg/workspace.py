@@ -107,6 +107,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Tables below ``path`` whose write has ended well, by name."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    found = [s.getPath().toString() for s in fs.listStatus(root) if s.isDirectory()]
+    return sorted(f for f in found if path_exists(spark, f"{f}/_SUCCESS"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))

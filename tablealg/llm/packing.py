@@ -35,6 +35,8 @@ CAPACITY = 2048
 SALTS = 64
 #: Rounds of the fit; each improves a disjoint set of patterns.
 FIT_ROUNDS = 150
+#: How much more a long piece without a place weighs in the fit; short ones fill gaps later.
+LONG_FIRST = 16
 #: Words kept per worker; the cache starts anew when it is full.
 CACHED_WORDS = 800_000
 
@@ -158,13 +160,14 @@ def fit_repeats(histogram: np.ndarray, rows: np.ndarray, rounds: int = FIT_ROUND
     repeats = np.zeros(len(rows))
     if not len(rows):
         return repeats
-    weight = (rows > 0).sum(axis=1) + 2 * (rows[:, 0] == rows[:, 1]) + 2 * ((rows[:, 1] == rows[:, 2]) & (rows[:, 2] > 0))
-    weight = np.where((rows[:, 0] == rows[:, 2]), 9, weight)
+    cost = (np.arange(len(histogram)) / len(histogram)) ** LONG_FIRST
+    a, b, c = rows.T
+    weight = cost[rows].sum(axis=1) + 2 * cost[a] * (a == b) + 2 * cost[b] * (b == c) + 2 * cost[a] * (a == c)
     for _ in range(rounds):
-        step = np.maximum(residual[rows].sum(axis=1) / weight, -repeats)
+        step = np.maximum((cost * residual)[rows].sum(axis=1) / weight, -repeats)
         gain = step * step * weight
         order = np.argsort(-gain, kind="stable")[:8 * len(histogram)]
-        order = order[gain[order] > 0.05]
+        order = order[gain[order] > 0.01]
         if not len(order):
             break
         first = np.full(len(histogram), len(order))

@@ -122,19 +122,21 @@ def revealing_terms(docs: DataFrame, near: DataFrame, least_texts: int = LEAST_T
     ``least_texts`` settings, and settings in at least half its documents.
     """
     folder = scratch_dir(docs.sparkSession, "terms")
-    pairs = materialize(near.groupBy("entity", "term")
-                        .agg(F.countDistinct("doc_id").alias("together"), F.countDistinct("setting").alias("settings"))
-                        .where((F.col("settings") >= least_texts) & (2 * F.col("settings") >= F.col("together"))),
-                        f"{folder}/pairs")
+    total = F.lit(float(max(docs.count(), 2)))
+    shared = F.log(F.col("together") * total / (F.col("with_entity") * F.col("with_term")))
+    own = F.log(total / F.col("with_entity"))
+    reveals = (own > 0) & (shared >= most_revealed * own)
     entities = near.groupBy("entity").agg(F.countDistinct("doc_id").alias("with_entity"))
+    # A word is in at least as many documents as show it near any identifier, which rules out common words early.
+    nearby = near.groupBy("term").agg(F.countDistinct("doc_id").alias("with_term"))
+    pairs = (near.groupBy("entity", "term")
+             .agg(F.countDistinct("doc_id").alias("together"), F.countDistinct("setting").alias("settings"))
+             .where((F.col("settings") >= least_texts) & (2 * F.col("settings") >= F.col("together"))))
+    pairs = materialize(pairs.join(entities, "entity").join(nearby, "term").where(reveals).drop("with_term"), f"{folder}/pairs")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<!\p{{L}}){WORD}"), 0))
     terms = (docs.select(F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi")
              .groupBy("term").agg(F.count("*").alias("with_term")))
-    total = F.lit(float(max(docs.count(), 2)))
-    shared = F.log(F.col("together") * total / (F.col("with_entity") * F.col("with_term")))
-    own = F.log(total / F.col("with_entity"))
-    return (pairs.join(entities, "entity").join(terms, "term")
-            .where((own > 0) & (shared >= most_revealed * own)).select("entity", "term"))
+    return pairs.join(terms, "term").where(reveals).select("entity", "term")
 
 
 def find(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ from tablealg.workspace import materialize, scratch_dir
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on all labels, rejects."""
     labels = read_for_workers(spark, data_dir, "labels", ["doc_id", "quality"])
-    return quality.classify(docs, labels).where("predicted = 1").select(*docs.columns)
+    own = {name: f"_own_{name}" for name in ("score", "predicted") if name in docs.columns}
+    good = quality.classify(docs.withColumnsRenamed(own), labels).where("predicted = 1").drop("score", "predicted")
+    return good.withColumnsRenamed({held: name for name, held in own.items()}).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablealg.llm import (decontaminate, languages, markov, neighbours, packing, private_data, quality, sharding, shingle_join,
-                          url_rules)
+                          stages, url_rules)
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "tu") for b in ("ren", "sol", "dak") for c in ("a", "is", "or", "um")]
 
@@ -97,6 +97,14 @@ def test_classifier_learns_symbols_and_handles_odd_rows(spark):
     assert quality.classify(docs, labels.where("false")).agg(F.min("score"), F.max("score")).first() == (0.5, 0.5)
 
 
+def test_quality_stage_keeps_columns_named_like_its_results(spark, tmp_path):
+    spark.createDataFrame([(k, int(k < 20)) for k in range(40)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = frame(spark, [text(k) if k < 20 else text(k).replace(" ", " | ") for k in range(40)]).withColumn("score", F.lit("own"))
+    kept = stages.keep_good_documents(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.score for r in kept.collect()} == {"own"}
+
+
 def test_languages_by_profile(spark):
     samples = {"xa": "kalo mira tonu sela", "xb": "strengh wrocht fjord blanz"}
     rows = [(k, " ".join(random.Random(k).choices(s.split(), k=12)), lang)

@@ -116,7 +116,7 @@ def mentions(found: DataFrame) -> DataFrame:
 
 def revealing_terms(docs: DataFrame, near: DataFrame, least_texts: int = LEAST_TEXTS,
                     most_revealed: float = MOST_REVEALED) -> DataFrame:
-    """Pairs (entity, term) where the term reveals more of the entity than allowed.
+    """Terms that reveal more of an entity than allowed, in every document that holds them: (doc_id, term).
 
     Both are counted in documents over the whole corpus.  A pair needs
     ``least_texts`` settings, and settings in at least half its documents.
@@ -134,31 +134,33 @@ def revealing_terms(docs: DataFrame, near: DataFrame, least_texts: int = LEAST_T
              .where((F.col("settings") >= least_texts) & (2 * F.col("settings") >= F.col("together"))))
     pairs = materialize(pairs.join(entities, "entity").join(nearby, "term").where(reveals).drop("with_term"), f"{folder}/pairs")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<!\p{{L}}){WORD}"), 0))
-    terms = (docs.select(F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi")
-             .groupBy("term").agg(F.count("*").alias("with_term")))
-    return pairs.join(terms, "term").where(reveals).select("entity", "term")
+    held = materialize(docs.select("doc_id", F.explode(words).alias("term"))
+                       .join(pairs.select("term").distinct(), "term", "left_semi"), f"{folder}/held")
+    terms = held.groupBy("term").agg(F.count("*").alias("with_term"))
+    return held.join(pairs.join(terms, "term").where(reveals), "term", "left_semi").select("doc_id", "term")
 
 
 def find(docs: DataFrame) -> DataFrame:
     """Personal data in every document: doc_id, ``spans`` (identifiers) and ``terms`` (spans of revealing words).
 
     ``docs`` has doc_id, which is unique, and text; a null text has no spans.
-    Terms are marked only in documents that name the identifier, and never
-    inside one.  The result's spans carry start, end (exclusive), kind and value.
+    Terms are marked in every document that holds them, whether or not it names
+    the identifier, but never inside one.  The result's spans carry start, end
+    (exclusive), kind and value.
     """
     folder = scratch_dir(docs.sparkSession, "private")
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("spans", identifiers(F.col("text")))
     marked = materialize(found.where(F.size("spans") > 0), f"{folder}/marked")
     near = materialize(mentions(marked), f"{folder}/near")
-    pairs = materialize(revealing_terms(docs.select("doc_id", "text"), near), f"{folder}/revealing")
-    listed = (near.select("doc_id", "entity").distinct().join(pairs, "entity")
-              .groupBy("doc_id").agg(F.concat_ws("|", F.collect_set("term")).alias("listed")))
+    listed = materialize(revealing_terms(docs.select("doc_id", "text"), near)
+                         .groupBy("doc_id").agg(F.concat_ws("|", F.collect_set("term")).alias("listed")), f"{folder}/listed")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), "listed", F.lit(r")(?![\p{L}\p{N}])"))
     spans = spans_of(F.col("text"), TERM, pattern, len(PATTERNS))
     outside = F.filter(spans, lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    terms = marked.join(listed, "doc_id").select("doc_id", outside.alias("terms"))
+    terms = materialize(docs.select("doc_id", "text").join(listed, "doc_id").withColumn("spans", identifiers(F.col("text")))
+                        .select("doc_id", outside.alias("terms")), f"{folder}/terms")
     none = F.array().cast(SPAN)
-    return (docs.select("doc_id").join(marked.select("doc_id", "spans").join(terms, "doc_id", "left"), "doc_id", "left")
+    return (docs.select("doc_id").join(marked.select("doc_id", "spans").join(terms, "doc_id", "full"), "doc_id", "left")
             .select("doc_id", F.coalesce("spans", none).alias("spans"), F.coalesce("terms", none).alias("terms")))
 
 

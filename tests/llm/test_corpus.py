@@ -149,6 +149,16 @@ def test_words_that_reveal_an_identifier_are_removed(spark):
     assert all(clean[8 + k] == text(100 + k) for k in range(40)) and clean[48] is None
 
 
+def test_revealing_words_are_removed_where_the_identifier_is_missing(spark):
+    """The address and the name are invented."""
+    told = [f"{text(k, 12)} Zarquon x9@mail.example {text(50 + k, 12)}" for k in range(12)]
+    alone = [f"{text(200 + k, 12)} Zarquon, {text(250 + k, 12)}" for k in range(2)]
+    docs = frame(spark, [*told, *alone, *[text(100 + k) for k in range(140)]])
+    clean = {r.doc_id: r.text for r in private_data.sanitise(docs).collect()}
+    assert [k for k in range(14) if "Zarquon" in clean[k]] == []
+    assert all(clean[14 + k] == text(100 + k) for k in range(140))
+
+
 def test_vectors_link_as_by_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(12, 24))

@@ -31,7 +31,7 @@ TERM = "term"
 #: Characters around an identifier in which words count as near, and letters of such a word at least.
 NEAR = 80
 WORD = r"\p{L}{4,}"
-#: Separate texts that must show a word near an identifier, and share of its information that a word may reveal.
+#: Separate texts, copies counted once, that must show a word near an identifier, and share of its information that a word may reveal.
 LEAST_TEXTS = 5
 MOST_REVEALED = 0.8
 
@@ -99,44 +99,55 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(*[spans_of(text, kind, p, k) for k, (kind, p) in enumerate(PATTERNS.items())]))
 
 
-def mentions(found: DataFrame) -> DataFrame:
-    """Words near each identifier: (doc_id, entity, term, setting).
+def outline(text: Column) -> Column:
+    """The least hash of four successive words, which copies of a text share even if some words differ.
 
-    ``setting`` is the text a little further off.  It tells separate texts
-    from copies of one, which show the same words in the same setting.
+    Two texts share it with a chance equal to the share of such runs of words
+    that they have in common.
     """
+    state = "struct<a:bigint,b:bigint,c:bigint,least:bigint>"
+
+    def step(s: Column, word: Column) -> Column:
+        here = F.xxhash64(word)
+        return F.struct(s["b"].alias("a"), s["c"].alias("b"), here.alias("c"),
+                        F.least(s["least"], F.xxhash64(s["a"], s["b"], s["c"], here)).alias("least")).cast(state)
+
+    start = F.struct(*[F.lit(0).cast("long").alias(k) for k in "abc"], F.lit(2**63 - 1).alias("least")).cast(state)
+    return F.aggregate(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), start, step, lambda s: s["least"])
+
+
+def mentions(found: DataFrame) -> DataFrame:
+    """Words near each identifier: (outline, entity, term)."""
     text, start, end = F.col("text"), F.col("span.start"), F.col("span.end")
     before = F.substr(text, F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))
     after = F.substr(text, end + 1, F.lit(NEAR))
     words = F.regexp_extract_all(F.lower(F.concat_ws("\n", before, after)), F.lit(rf"(?<!\S){WORD}(?=[\s.,;:!?)]|$)"), 0)
-    return (found.where(F.size("spans") > 0).select("doc_id", "text", F.explode("spans").alias("span"))
-            .select("doc_id", F.lower("span.value").alias("entity"), F.explode(F.array_distinct(words)).alias("term"),
-                    F.xxhash64(F.substr(before, F.lit(1), F.lit(NEAR // 2)), F.substr(after, F.lit(NEAR // 2))).alias("setting")))
+    return (found.where(F.size("spans") > 0).select("outline", "text", F.explode("spans").alias("span"))
+            .select("outline", F.lower("span.value").alias("entity"), F.explode(F.array_distinct(words)).alias("term")))
 
 
 def revealing_terms(docs: DataFrame, near: DataFrame, least_texts: int = LEAST_TEXTS,
                     most_revealed: float = MOST_REVEALED) -> DataFrame:
     """Terms that reveal more of an entity than allowed, in every document that holds them: (doc_id, term).
 
-    Both are counted in documents over the whole corpus.  A pair needs
-    ``least_texts`` settings, and settings in at least half its documents.
+    Both are counted over the whole corpus in texts with different outlines, so
+    that copies of a text count once.  A pair needs ``least_texts`` of them.
     """
     folder = scratch_dir(docs.sparkSession, "terms")
-    total = F.lit(float(max(docs.count(), 2)))
+    total = F.lit(float(max(docs.select("outline").distinct().count(), 2)))
     shared = F.log(F.col("together") * total / (F.col("with_entity") * F.col("with_term")))
     own = F.log(total / F.col("with_entity"))
     reveals = (own > 0) & (shared >= most_revealed * own)
-    entities = near.groupBy("entity").agg(F.countDistinct("doc_id").alias("with_entity"))
-    # A word is in at least as many documents as show it near any identifier, which rules out common words early.
-    nearby = near.groupBy("term").agg(F.countDistinct("doc_id").alias("with_term"))
+    entities = near.groupBy("entity").agg(F.countDistinct("outline").alias("with_entity"))
+    # A word is in at least as many texts as show it near any identifier, which rules out common words early.
+    nearby = near.groupBy("term").agg(F.countDistinct("outline").alias("with_term"))
     pairs = (near.groupBy("entity", "term")
-             .agg(F.countDistinct("doc_id").alias("together"), F.countDistinct("setting").alias("settings"))
-             .where((F.col("settings") >= least_texts) & (2 * F.col("settings") >= F.col("together"))))
+             .agg(F.countDistinct("outline").alias("together")).where(F.col("together") >= least_texts))
     pairs = materialize(pairs.join(entities, "entity").join(nearby, "term").where(reveals).drop("with_term"), f"{folder}/pairs")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<!\p{{L}}){WORD}"), 0))
-    held = materialize(docs.select("doc_id", F.explode(words).alias("term"))
+    held = materialize(docs.select("doc_id", "outline", F.explode(words).alias("term"))
                        .join(pairs.select("term").distinct(), "term", "left_semi"), f"{folder}/held")
-    terms = held.groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = held.groupBy("term").agg(F.countDistinct("outline").alias("with_term"))
     return held.join(pairs.join(terms, "term").where(reveals), "term", "left_semi").select("doc_id", "term")
 
 
@@ -149,10 +160,11 @@ def find(docs: DataFrame) -> DataFrame:
     (exclusive), kind and value.
     """
     folder = scratch_dir(docs.sparkSession, "private")
-    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("spans", identifiers(F.col("text")))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("outline", outline(F.col("text")))
+    found = texts.withColumn("spans", identifiers(F.col("text")))
     marked = materialize(found.where(F.size("spans") > 0), f"{folder}/marked")
     near = materialize(mentions(marked), f"{folder}/near")
-    listed = materialize(revealing_terms(docs.select("doc_id", "text"), near)
+    listed = materialize(revealing_terms(texts, near)
                          .groupBy("doc_id").agg(F.concat_ws("|", F.collect_set("term")).alias("listed")), f"{folder}/listed")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), "listed", F.lit(r")(?![\p{L}\p{N}])"))
     spans = spans_of(F.col("text"), TERM, pattern, len(PATTERNS))

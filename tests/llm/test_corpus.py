@@ -159,6 +159,16 @@ def test_revealing_words_are_removed_where_the_identifier_is_missing(spark):
     assert all(clean[14 + k] == text(100 + k) for k in range(140))
 
 
+def test_copies_neither_hide_nor_make_a_revealing_word(spark):
+    """The addresses and names are invented."""
+    told = [f"{text(k, 12)} Zarquon x9@mail.example {text(50 + k, 12)}" for k in range(12)]
+    single = f"{text(300, 12)} Quibblex y7@post.example {text(350, 12)}"
+    docs = frame(spark, [*told, *[told[0]] * 60, *[single] * 60, *[text(100 + k) for k in range(140)]])
+    clean = {r.doc_id: r.text for r in private_data.sanitise(docs).collect()}
+    assert [k for k in range(72) if "Zarquon" in clean[k]] == []
+    assert all("Quibblex" in clean[72 + k] and "[email]" in clean[72 + k] for k in range(60))
+
+
 def test_vectors_link_as_by_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(12, 24))

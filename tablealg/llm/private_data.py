@@ -1,11 +1,12 @@
 r"""Finding and removing personal data: identifiers by pattern, and the words that give them away.
 
 E-mail and IP addresses, card and phone numbers are found by their form.  A
-word that stands near the same identifier in text after text reveals it even
-when the identifier is gone.  How much it reveals is measured over the corpus:
+word that stands in the same texts as an identifier reveals it even when the
+identifier is gone.  How much it reveals is measured over the corpus:
 the pointwise mutual information of word and identifier as a share of the
 identifier's own information, which is 1 if the word never occurs without it.
-Words above a threshold are removed; identifiers are generalised to their kind.
+Words above a threshold are removed, unless so many meetings of word and
+identifier may be chance; identifiers are generalised to their kind.
 
 Everything runs as Spark SQL functions.  Patterns use possessive repeats and
 start a run of characters only once, so long runs take linear time; ``\G``
@@ -14,6 +15,8 @@ lets a match follow the previous one directly.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tablealg.workspace import materialize, scratch_dir
@@ -28,12 +31,11 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": ".", "phone": "+"}
 TERM = "term"
 
-#: Characters around an identifier in which words count as near, and letters of such a word at least.
-NEAR = 80
-WORD = r"\p{L}{4,}"
-#: Separate texts, copies counted once, that must show a word near an identifier, and share of its information that a word may reveal.
-LEAST_TEXTS = 5
+#: A word is a run of letters with their marks that no digit touches.
+WORD = r"(?<![\p{L}\p{M}\p{N}])[\p{L}\p{M}]++(?!\p{N})"
+#: Share of an identifier's information that a word may reveal, and chance of taking any word for revealing that is not tied to it.
 MOST_REVEALED = 0.8
+MISTAKE = 0.05
 
 SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string>>"
 
@@ -116,36 +118,42 @@ def outline(text: Column) -> Column:
     return F.aggregate(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), start, step, lambda s: s["least"])
 
 
-def mentions(found: DataFrame) -> DataFrame:
-    """Words near each identifier: (outline, entity, term)."""
-    text, start, end = F.col("text"), F.col("span.start"), F.col("span.end")
-    before = F.substr(text, F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))
-    after = F.substr(text, end + 1, F.lit(NEAR))
-    words = F.regexp_extract_all(F.lower(F.concat_ws("\n", before, after)), F.lit(rf"(?<!\S){WORD}(?=[\s.,;:!?)]|$)"), 0)
-    return (found.where(F.size("spans") > 0).select("outline", "text", F.explode("spans").alias("span"))
-            .select("outline", F.lower("span.value").alias("entity"), F.explode(F.array_distinct(words)).alias("term")))
+def words_of(text: Column) -> Column:
+    """The different words of a text in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0))
 
 
-def revealing_terms(docs: DataFrame, near: DataFrame, least_texts: int = LEAST_TEXTS,
-                    most_revealed: float = MOST_REVEALED) -> DataFrame:
+def revealing_terms(docs: DataFrame, marked: DataFrame, most_revealed: float = MOST_REVEALED, mistake: float = MISTAKE) -> DataFrame:
     """Terms that reveal more of an entity than allowed, in every document that holds them: (doc_id, term).
 
-    Both are counted over the whole corpus in texts with different outlines, so
-    that copies of a text count once.  A pair needs ``least_texts`` of them.
+    ``marked`` are the documents with identifiers.  Both are counted over the
+    whole corpus in texts with different outlines, so that copies of a text
+    count once.  A pair must also meet more often than chance explains: by the
+    Chernoff bound, unrelated words of the whole vocabulary give even one such
+    pair for an entity with probability ``mistake`` at most.
     """
     folder = scratch_dir(docs.sparkSession, "terms")
     total = F.lit(float(max(docs.select("outline").distinct().count(), 2)))
-    shared = F.log(F.col("together") * total / (F.col("with_entity") * F.col("with_term")))
-    own = F.log(total / F.col("with_entity"))
-    reveals = (own > 0) & (shared >= most_revealed * own)
-    entities = near.groupBy("entity").agg(F.countDistinct("outline").alias("with_entity"))
-    # A word is in at least as many texts as show it near any identifier, which rules out common words early.
-    nearby = near.groupBy("term").agg(F.countDistinct("outline").alias("with_term"))
-    pairs = (near.groupBy("entity", "term")
-             .agg(F.countDistinct("outline").alias("together")).where(F.col("together") >= least_texts))
-    pairs = materialize(pairs.join(entities, "entity").join(nearby, "term").where(reveals).drop("with_term"), f"{folder}/pairs")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<!\p{{L}}){WORD}"), 0))
-    held = materialize(docs.select("doc_id", "outline", F.explode(words).alias("term"))
+    vocabulary = docs.select(F.explode(words_of(F.col("text"))).alias("term")).agg(F.approx_count_distinct("term")).first()[0]
+    doubt = math.log(max(vocabulary, 1) / mistake)
+    together, with_entity, with_term = F.col("together"), F.col("with_entity"), F.col("with_term")
+    shared = F.log(together * total / (with_entity * with_term))
+    own = F.log(total / with_entity)
+    apart = with_term - together
+    evidence = together * shared + F.when(apart > 0, apart * F.log(apart / with_term / (1 - with_entity / total))).otherwise(0.0)
+    reveals = (own > 0) & (shared >= most_revealed * own) & (evidence >= doubt)
+
+    names = marked.select("doc_id", "outline", F.explode(F.array_distinct(F.transform("spans", lambda x: F.lower(x["value"])))).alias("entity"))
+    # No word can give more evidence than one in exactly the entity's texts, which rules out most entities early.
+    entities = names.groupBy("entity").agg(F.countDistinct("outline").alias("with_entity")).where(with_entity * own >= doubt)
+    names = materialize(names.join(entities, "entity"), f"{folder}/names")
+    words = materialize(marked.select("doc_id", "outline", F.explode(words_of(F.col("text"))).alias("term")), f"{folder}/words")
+    # A word is in at least as many texts as hold it beside any identifier, which rules out common words early.
+    nearby = words.groupBy("term").agg(F.countDistinct("outline").alias("with_term"))
+    pairs = (names.join(words.drop("outline"), "doc_id").groupBy("entity", "with_entity", "term")
+             .agg(F.countDistinct("outline").alias("together")))
+    pairs = materialize(pairs.join(nearby, "term").where(reveals).drop("with_term"), f"{folder}/pairs")
+    held = materialize(docs.select("doc_id", "outline", F.explode(words_of(F.col("text"))).alias("term"))
                        .join(pairs.select("term").distinct(), "term", "left_semi"), f"{folder}/held")
     terms = held.groupBy("term").agg(F.countDistinct("outline").alias("with_term"))
     return held.join(pairs.join(terms, "term").where(reveals), "term", "left_semi").select("doc_id", "term")
@@ -163,10 +171,9 @@ def find(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("outline", outline(F.col("text")))
     found = texts.withColumn("spans", identifiers(F.col("text")))
     marked = materialize(found.where(F.size("spans") > 0), f"{folder}/marked")
-    near = materialize(mentions(marked), f"{folder}/near")
-    listed = materialize(revealing_terms(texts, near)
+    listed = materialize(revealing_terms(texts, marked)
                          .groupBy("doc_id").agg(F.concat_ws("|", F.collect_set("term")).alias("listed")), f"{folder}/listed")
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), "listed", F.lit(r")(?![\p{L}\p{N}])"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}])(?:"), "listed", F.lit(r")(?![\p{L}\p{M}\p{N}])"))
     spans = spans_of(F.col("text"), TERM, pattern, len(PATTERNS))
     outside = F.filter(spans, lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     terms = materialize(docs.select("doc_id", "text").join(listed, "doc_id").withColumn("spans", identifiers(F.col("text")))

@@ -169,6 +169,15 @@ def test_copies_neither_hide_nor_make_a_revealing_word(spark):
     assert all("Quibblex" in clean[72 + k] and "[email]" in clean[72 + k] for k in range(60))
 
 
+def test_short_and_distant_names_in_few_texts_are_removed(spark):
+    """The address and the name are invented."""
+    told = [f"Dear Qy, {text(k, 60)} x9@mail.example" for k in range(3)]
+    docs = frame(spark, [*told, *[f"Dear {text(100 + k)}" for k in range(150)]])
+    clean = {r.doc_id: r.text for r in private_data.sanitise(docs).collect()}
+    assert [clean[k] for k in range(3)] == [f"Dear , {text(k, 60)} [email]" for k in range(3)]
+    assert all(clean[3 + k] == f"Dear {text(100 + k)}" for k in range(150))
+
+
 def test_vectors_link_as_by_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(12, 24))

@@ -59,6 +59,23 @@ def test_request_runner_covers_every_request(spark, data_root, tmp_path):
     assert all(r.iterations is None for r in outcomes.values() if r.status == "rejected")
 
 
+def test_estimates_start_where_the_requests_do(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    got = {r.request_id: r for r in requests.estimate_sweeps_to_tolerance(spark, folder, out_dir=str(tmp_path / "e")).collect()}
+    out = requests.run_requests(spark, folder, str(tmp_path / "runs"))
+    outcomes = {r.request_id: r for r in out["outcomes"].collect()}
+    assert set(got) == set(outcomes)
+    assert all(got[k].sweeps_run is None for k, r in outcomes.items() if r.status == "rejected")
+    asked = {r.request_id: r for r in tables.solve_requests(spark, folder).collect()}
+    compared = set()
+    for r in out["history"].collect():
+        q, e = asked[r.request_id], got[r.request_id]
+        if r.iteration == e.sweeps_run and (q.resume_of is not None or q.x0_vector_id is not None):
+            assert e.residual == pytest.approx(r.residual, rel=1e-6, abs=1e-12)
+            compared.add(q.resume_of is not None)
+    assert compared
+
+
 def test_stencil_series_relative_stop(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     got = solve_jobs.stencil_solve_series(spark, folder, max_iters=12, out_dir=str(tmp_path / "s"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablealg.llm import (decontaminate, languages, markov, neighbours, packing, private_data, quality,
-                          sharding, shingle_join, url_rules)
+                          quality_rules, sharding, shingle_join, url_rules)
 from tablealg.llm.samples import held_out
 from tablealg.llm.workers import read_for_workers
 from tablealg.sources.tables import read_table
@@ -119,3 +119,8 @@ def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [private_data.count_of(kind).alias(f"n_{kind}") for kind in private_data.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(private_data.listing(F.col("spans")), 256).alias("base_sha256"),
                         private_data.listing(F.array_sort(F.concat("spans", "terms"))).alias("spans"))
+
+
+def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of words, symbols and repeats of every document, and whether it passes them and reads like its language."""
+    return quality_rules.judge(read_for_workers(spark, data_dir, "documents", ["doc_id", "text", "lang"]))

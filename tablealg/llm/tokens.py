@@ -77,14 +77,18 @@ def _ascii_lower() -> np.ndarray:
     return lower + np.uint64(1)
 
 
+#: What each byte counts as in a hash: A-Z as a-z, or every byte as itself.
 LOWER = _ascii_lower()
+EXACT = np.arange(256, dtype=np.uint64) + np.uint64(1)
 
 
-def hash_words(texts: Sequence[str | None], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` (A-Z as a-z), their endings and the bounds of each text's words.
+def hash_words(texts: Sequence[str | None], classes: np.ndarray,
+               values: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts``, their endings and the bounds of each text's words.
 
     Words of text ``k`` are ``hashes[bounds[k]:bounds[k + 1]]``; a null text has
-    none.  An ending is the number made of a word's last two bytes.
+    none.  An ending is the number made of a word's last two bytes.  A-Z count
+    as a-z unless ``values`` is EXACT.
     """
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     ends = np.cumsum([len(p) + 1 for p in parts], dtype=np.int64)
@@ -98,9 +102,9 @@ def hash_words(texts: Sequence[str | None], classes: np.ndarray) -> tuple[np.nda
     start, stop = edges[:-1][run], edges[1:][run]
     powers, inverses = _Tables.of(len(raw))
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(LOWER[raw] * powers, out=sums[1:])
+    np.cumsum(values[raw] * powers, out=sums[1:])
     hashes = mix((sums[stop] - sums[start]) * inverses[start])
-    tail = LOWER[raw[stop - 1]] + 256 * np.where(stop - start > 1, LOWER[raw[stop - 2]], 0).astype(np.uint64)
+    tail = values[raw[stop - 1]] + 256 * np.where(stop - start > 1, values[raw[stop - 2]], 0).astype(np.uint64)
     return hashes, tail, np.concatenate(([0], np.searchsorted(start, ends)))
 
 

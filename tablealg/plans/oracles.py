@@ -68,7 +68,7 @@ GROUP BY system_id, i // 32, j // 32"""
 
 LATEST_TILE_CELLS_SQL = """
 WITH latest AS (
-  SELECT t.* FROM tiles t
+  SELECT DISTINCT t.* FROM tiles t
   JOIN (SELECT system_id, bi, bj, max(written_ts) AS w FROM tiles GROUP BY ALL) m
     ON t.system_id = m.system_id AND t.bi = m.bi AND t.bj = m.bj AND t.written_ts = m.w),
 flat AS (

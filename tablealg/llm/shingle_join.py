@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType
 
 from tablealg.llm.components import connected_components
-from tablealg.llm.tokens import each_text, shingles, space_classes
+from tablealg.llm.tokens import grouped_texts, shingles, space_classes
 from tablealg.workspace import materialize, scratch_dir
 
 #: Words in a shingle and percentage of common shingles that links two documents.
@@ -55,14 +55,14 @@ def profile(docs: DataFrame, words: int) -> DataFrame:
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(BUCKETS, dtype=np.int64)
-        for batch in batches:
+        for doc_ids, texts in grouped_texts(batches, space_classes()):
             sizes, digests = [], []
-            for text in each_text(batch["text"].tolist(), space_classes()):
+            for text in texts:
                 own = shingles(text, words)
                 np.add.at(counts, bucket(own), 1)
                 sizes.append(len(own))
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "digest": digests, "counts": None})
+            yield pd.DataFrame({"doc_id": doc_ids, "n": sizes, "digest": digests, "counts": None})
         yield pd.DataFrame({"doc_id": [None], "n": [0], "digest": [None], "counts": [counts]})
 
     kind = dict(docs.dtypes)["doc_id"]
@@ -87,15 +87,15 @@ def prefixes(docs: DataFrame, words: int, percent: int, rank: np.ndarray) -> Dat
     order = docs.sparkSession.sparkContext.broadcast(rank)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for doc_ids, texts in grouped_texts(batches, space_classes()):
             found, outlines = [], []
-            for text in each_text(batch["text"].tolist(), space_classes()):
+            for text in texts:
                 own = shingles(text, words)
                 ranges = (own >> np.uint64(64 - OUTLINE_BITS)).astype(np.int64)
                 outlines.append(np.minimum(np.bincount(ranges, minlength=1 << OUTLINE_BITS), 255).astype("u1").tobytes())
                 size = len(own) - (-(-percent * len(own) // 100)) + 1 if len(own) else 0
                 found.append(own[np.argsort(order.value[bucket(own)], kind="stable")[:size]].view(np.int64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "first": found, "outline": outlines})
+            yield pd.DataFrame({"doc_id": doc_ids, "first": found, "outline": outlines})
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInPandas(scan, f"doc_id {kind}, first array<long>, outline binary")
@@ -119,9 +119,9 @@ def fragments(docs: DataFrame, words: int, fragment: np.ndarray) -> DataFrame:
     held = docs.sparkSession.sparkContext.broadcast(fragment)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for doc_ids, texts in grouped_texts(batches, space_classes()):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], each_text(batch["text"].tolist(), space_classes())):
+            for doc_id, text in zip(doc_ids, texts):
                 own = shingles(text, words)
                 part = held.value[bucket(own)]
                 rows += [(doc_id, int(k), own[part == k].view(np.int64)) for k in np.unique(part)]

@@ -128,6 +128,17 @@ def each_text(texts: Sequence[str | None], classes: np.ndarray) -> Iterator[np.n
             yield hashes[bounds[k]:bounds[k + 1]]
 
 
+def grouped_texts(batches: Iterator, classes: np.ndarray) -> Iterator[tuple]:
+    """The doc_id values and word hashes of the texts of each group, whatever the size of the batches (doc_id, text).
+
+    What a task makes of a group is bounded like the group itself.
+    """
+    for batch in batches:
+        texts = batch["text"].tolist()
+        for a, b in grouped(texts):
+            yield batch["doc_id"].iloc[a:b].to_numpy(), each_text(texts[a:b], classes)
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of ``size`` consecutive words; a shorter text is one shingle, no words none."""
     if len(words) == 0:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -57,6 +58,9 @@ class WordCachedTokenizer:
         self.tokenizer = Tokenizer.from_str(config)
         self.tokenizer.encode_special_tokens = False
         self.words: dict[str, bytes] = {"": b""}
+        # the tokenizer looks for these before it folds case, so words around them keep theirs
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)
         whole = self._encode(["ab cd\nef", "ab", "cd", "ef"])
         if whole[0] != b"".join(whole[1:]):
             raise ValueError("the tokenizer must drop white space between words")
@@ -71,7 +75,8 @@ class WordCachedTokenizer:
     def _stem(self, word: str) -> tuple[str, str]:
         mark = word[-1:] if self.cuts_marks and word[-1:] in (".", ",") and word[-2:-1].isalpha() else ""
         stem = word[:-1] if mark else word
-        return (stem.lower() if self.folds_case and "Σ" not in stem else stem), mark
+        folds = self.folds_case and "Σ" not in stem and not self.added.search(stem)
+        return (stem.lower() if folds else stem), mark
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""

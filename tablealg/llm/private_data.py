@@ -66,6 +66,25 @@ def is_card(text: Column) -> Column:
 CHECKS = {"ip": is_address, "card": is_card, "phone": lambda text: F.length(digits(text)).between(10, 15)}
 
 
+def named(value: Column, use) -> Column:
+    """``use`` of a value that is computed once, however often it refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def fold(items: Column, start: Column, step, join) -> Column:
+    """Fold an array by ``step`` in runs of about the square root of its length.
+
+    ``join`` adds the state of a finished run to the state before it, and
+    ``start`` makes a run's first state of that.  A state may hold a list: since
+    every step copies it, one long fold would take time with the square of the length.
+    """
+    def runs(a: Column) -> Column:
+        size = F.greatest(F.ceil(F.sqrt(F.size(a))), F.lit(1)).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(a) - 1, F.lit(0)), size), lambda k: F.slice(a, k + 1, size))
+
+    return F.aggregate(named(items, runs), start(None), lambda s, run: named(F.aggregate(run, start(s), step), lambda t: join(s, t)))
+
+
 def spans_of(text: Column, kind: str, pattern: str | Column, rank: int) -> Column:
     """All matches of a pattern with their places, counted in characters.
 
@@ -83,10 +102,15 @@ def spans_of(text: Column, kind: str, pattern: str | Column, rank: int) -> Colum
                         pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(s["spans"], F.array(span)).cast(SPAN).alias("spans")).cast(state)
 
+    def start(s: Column | None) -> Column:
+        at = F.lit(0).cast("long") if s is None else s["at"]
+        return F.struct(at.alias("at"), F.array().cast(SPAN).alias("spans")).cast(state)
+
+    def join(s: Column, run: Column) -> Column:
+        return F.struct(run["at"].alias("at"), F.concat(s["spans"], run["spans"]).cast(SPAN).alias("spans")).cast(state)
+
     gaps = F.slice(F.split(text, regex, -1), 1, F.size(found))
-    pairs = F.arrays_zip(gaps.alias("gap"), found.alias("value"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans")).cast(state)
-    spans = F.aggregate(pairs, start, step, lambda s: s["spans"])
+    spans = fold(F.arrays_zip(gaps.alias("gap"), found.alias("value")), start, step, join)["spans"]
     if kind in CHECKS:
         spans = F.filter(spans, lambda x: CHECKS[kind](x["value"]))
     has_any = F.size(found) > 0
@@ -198,16 +222,24 @@ def cleaned(text: Column, spans: Column) -> Column:
 
     ``spans`` are sorted by start; of overlapping ones the first is named.
     """
-    state = "struct<at:bigint,parts:array<string>>"
+    state = "struct<at:bigint,rest:string,parts:array<string>>"
 
     def step(s: Column, x: Column) -> Column:
         name = F.when(x["kind"] == TERM, F.lit("")).otherwise(F.concat(F.lit("["), x["kind"], F.lit("]")))
-        part = F.concat(F.substr(text, s["at"].cast("int") + 1, (x["start"] - s["at"]).cast("int")), name)
+        part = F.concat(F.substr(s["rest"], F.lit(1), (x["start"] - s["at"]).cast("int")), name)
         parts = F.when(x["start"] >= s["at"], F.concat(s["parts"], F.array(part))).otherwise(s["parts"])
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"), parts.alias("parts")).cast(state)
+        at = F.greatest(s["at"], x["end"])
+        return F.struct(at.alias("at"), F.substr(s["rest"], (at - s["at"]).cast("int") + 1).alias("rest"), parts.alias("parts")).cast(state)
+
+    def start(s: Column | None) -> Column:
+        at, rest = (F.lit(0).cast("long"), text) if s is None else (s["at"], s["rest"])
+        return F.struct(at.alias("at"), rest.alias("rest"), F.array().cast("array<string>").alias("parts")).cast(state)
+
+    def join(s: Column, run: Column) -> Column:
+        done = F.concat(s["parts"], F.array(F.array_join(run["parts"], "")))
+        return F.struct(run["at"].alias("at"), run["rest"].alias("rest"), done.alias("parts")).cast(state)
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts")).cast(state)
-    whole = F.aggregate(spans, start, step, lambda s: F.concat(F.concat_ws("", s["parts"]), F.substr(text, s["at"].cast("int") + 1)))
+    whole = named(fold(spans, start, step, join), lambda s: F.concat(F.array_join(s["parts"], ""), s["rest"]))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 

@@ -27,6 +27,8 @@ LEAST_WORDS = 5
 LEAST_COVERAGE = 0.5
 #: Bytes of item text that are sent to every task at once.
 BLOCK_BYTES = 32 << 20
+#: Equal places of a document and an item that are listed at once; with more, as in texts of few words, the item is walked word by word.
+MOST_SEEDS = 1 << 20
 
 SCHEMA = "item_id {item}, item_words int, covered_words int, coverage double, tiles int, first_word long"
 
@@ -76,6 +78,30 @@ def tile(seeds: np.ndarray, doc_words: int, item_words: int, least: int) -> list
     return tiles
 
 
+def tile_by_word(doc: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """The tiles of ``tile`` from the words themselves, in memory that only grows with the document.
+
+    Each round walks the item and keeps, for every place of the document, the
+    length of the match that ends there.
+    """
+    in_doc, in_item = np.zeros(len(doc), dtype=bool), np.zeros(len(item), dtype=bool)
+    tiles = []
+    while not in_item.all():
+        ending, best = np.zeros(len(doc) + 1, dtype=np.int64), (1 - least, 0, 0)
+        for j in np.arange(len(item)):
+            same = (doc == item[j]) & ~in_doc if not in_item[j] else np.zeros(len(doc), dtype=bool)
+            ending[1:] = np.where(same, ending[:-1] + 1, 0)
+            at = int(ending.argmax())
+            n = int(ending[at])
+            best = min(best, (-n, at - n, int(j) + 1 - n))
+        n, i, j = -best[0], best[1], best[2]
+        if n < least:
+            break
+        in_doc[i:i + n] = in_item[j:j + n] = True
+        tiles.append((i, j, n))
+    return tiles
+
+
 class Items:
     """Benchmark items of one block with an index of their word runs.
 
@@ -85,7 +111,7 @@ class Items:
     def __init__(self, ids: list, texts: list[str | None], least: int):
         words = [w for w in each_text([(t or "").lower() for t in texts], letter_classes())]
         keep = [k for k, w in enumerate(words) if len(w)]
-        self.ids, self.sizes = [ids[k] for k in keep], [len(words[k]) for k in keep]
+        self.ids, self.sizes, self.words = [ids[k] for k in keep], [len(words[k]) for k in keep], [words[k] for k in keep]
         self.index: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
         for width in {min(least, n) for n in self.sizes}:
             own = [(n, rolling(words[k], width)) for n, k in enumerate(keep) if min(least, self.sizes[n]) == width]
@@ -106,6 +132,9 @@ class Items:
             count = high - low
             if not count.any():
                 continue
+            if count.sum() > MOST_SEEDS:
+                yield from self._one_by_one(words, runs[at], width)
+                continue
             source = np.repeat(at, count)
             target = np.arange(len(source)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
             for n in np.unique(item[target]):
@@ -113,6 +142,12 @@ class Items:
                 seeds = np.stack([source[own], place[target[own]]], axis=1)
                 yield int(n), width, tile(seeds, len(words), self.sizes[n], width)
 
+    def _one_by_one(self, words: np.ndarray, runs: np.ndarray, width: int) -> Iterator[tuple[int, int, list[tuple[int, int, int]]]]:
+        """The same for a text with very many places equal to those of items."""
+        hashes, item, _, _ = self.index[width]
+        for n in np.unique(item[np.isin(hashes, runs)]):
+            yield int(n), width, tile_by_word(words, self.words[n], width)
+
 
 def find_leaks(docs: DataFrame, items: DataFrame, least_words: int = LEAST_WORDS,
                least_coverage: float = LEAST_COVERAGE, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -24,6 +24,8 @@ from tablealg.workspace import materialize, scratch_dir
 TILE = 4096
 STEP = 16
 ROWS = 512
+#: While more than one in this many pairs remain, dimensions are added to all pairs of a block instead of a list of pairs.
+DENSE = 20
 #: Room for rounding in the bounds; the final decision has none.
 SLACK = 1e-9
 
@@ -57,21 +59,25 @@ def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float) ->
     rest = lambda x, at: np.sqrt(np.maximum((x[:, at:] ** 2).sum(axis=1), 0))
     found = []
     for start in range(0, len(a), ROWS):
-        rows = slice(start, start + ROWS)
-        at = min(STEP, width)
-        reach = ra[rows, :at] @ rb[:, :at].T
-        i, j = np.nonzero(reach + np.outer(rest(ra[rows], at), rest(rb, at)) >= least - SLACK)
-        if len(i) > reach.size // 20:
-            i, j = np.nonzero(a[rows] @ b.T >= least)
-            found.append((i + start, j))
-            continue
-        product = reach[i, j]
-        while at < width and len(i):
+        rows, at = slice(start, start + ROWS), min(STEP, width)
+        product = ra[rows, :at] @ rb[:, :at].T
+        near = product + np.outer(rest(ra[rows], at), rest(rb, at)) >= least - SLACK
+        while at < width and near.sum() > near.size // DENSE:
             stop = min(at + STEP, width)
-            product = product + (ra[i + start, at:stop] * rb[j, at:stop]).sum(axis=1)
-            keep = product + rest(ra[rows], stop)[i] * rest(rb, stop)[j] >= least - SLACK
-            i, j, product, at = i[keep], j[keep], product[keep], stop
-        exact = (a[i + start] * b[j]).sum(axis=1) >= least
+            product += ra[rows, at:stop] @ rb[:, at:stop].T
+            near &= product + np.outer(rest(ra[rows], stop), rest(rb, stop)) >= least - SLACK
+            at = stop
+        i, j = np.nonzero(near)
+        if at == width and len(i) > near.size // DENSE:
+            exact = (a[rows] @ b.T)[i, j] >= least
+        else:
+            product = product[i, j]
+            while at < width and len(i):
+                stop = min(at + STEP, width)
+                product = product + (ra[i + start, at:stop] * rb[j, at:stop]).sum(axis=1)
+                keep = product + rest(ra[rows], stop)[i] * rest(rb, stop)[j] >= least - SLACK
+                i, j, product, at = i[keep], j[keep], product[keep], stop
+            exact = (a[i + start] * b[j]).sum(axis=1) >= least
         found.append((i[exact] + start, j[exact]))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 

@@ -26,9 +26,10 @@ from tablealg.llm.tokens import grouped, hash_words, mix, space_classes
 from tablealg.workspace import materialize, scratch_dir
 
 STATES = 8
-ROUNDS = 3
-#: Words with a symbol of their own, classes of endings, and least share of the corpus to be sent to all tasks.
-OWN_WORDS = 1024
+#: Training ends once a round adds less than this share to the log likelihood.
+LEAST_GAIN = 0.005
+#: Least share of the corpus for a symbol of a word's own, classes of endings, and least share to be sent to all tasks.
+OWN_SHARE = 1e-4
 CLASSES = 256
 COMMON_SHARE = 1e-6
 #: Words of texts that go through the recursions together.
@@ -50,11 +51,12 @@ class Vocabulary:
     symbols: np.ndarray
     class_mass: np.ndarray
     end_count: int
+    own_words: int
 
     @property
     def size(self) -> int:
         """Number of symbols: own words, classes and the end."""
-        return OWN_WORDS + CLASSES + 1
+        return self.own_words + CLASSES + 1
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def vocabulary(counts: DataFrame, texts: int, share: float = COMMON_SHARE) -> Vo
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = words + texts
     common = counts.where(F.col("n") >= max(1, share * total)).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    own = common["word"].to_numpy()[:OWN_WORDS]
+    own = common["word"].to_numpy()[common["n"].to_numpy() >= OWN_SHARE * total]
     symbols = np.full(len(common), -1, dtype=np.int64)
     symbols[:len(own)] = np.arange(len(own))
     mass = np.ones(CLASSES)
@@ -85,7 +87,7 @@ def vocabulary(counts: DataFrame, texts: int, share: float = COMMON_SHARE) -> Vo
     np.subtract.at(mass, common["class"].to_numpy()[:len(own)], common["n"].to_numpy()[:len(own)] + 1)
     order = np.argsort(common["word"].to_numpy())
     return Vocabulary(total, distinct + (texts > 0), common["word"].to_numpy()[order], common["n"].to_numpy()[order],
-                      symbols[order], mass, texts)
+                      symbols[order], mass, texts, len(own))
 
 
 def encode(docs: DataFrame, known: Broadcast) -> DataFrame:
@@ -106,9 +108,9 @@ def encode(docs: DataFrame, known: Broadcast) -> DataFrame:
                 at = np.minimum(np.searchsorted(v.words, words), max(len(v.words) - 1, 0))
                 common = v.words[at] == words if len(v.words) else np.zeros(len(words), dtype=bool)
                 symbol = v.symbols[at] if len(v.words) else np.full(len(words), -1)
-                symbol = np.where(common & (symbol >= 0), symbol, OWN_WORDS + kind)
+                symbol = np.where(common & (symbol >= 0), symbol, v.own_words + kind)
                 log = np.where(common, logs[at] if len(v.words) else 0.0, 0.0)
-                own = symbol < OWN_WORDS
+                own = symbol < v.own_words
                 sums = [np.concatenate(([0.0], np.cumsum(x))) for x in (
                     common, np.where(own, log, 0), np.where(own, 0, log), np.where(own, 0, mass[kind]))]
                 sums = [x[bounds[1:]] - x[bounds[:-1]] for x in sums]
@@ -185,13 +187,15 @@ def forward(model: Model, lengths: np.ndarray, table: np.ndarray, keep: bool = F
     return total, states, scales, live
 
 
-def expected_counts(model: Model, symbols: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions of whole texts under the model."""
+def expected_counts(model: Model, symbols: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Log likelihood and expected starts, moves and emissions of whole texts under the model."""
     k, s = model.emit.shape
+    likelihood = 0.0
     start, move, emit = np.zeros(k), np.zeros((k, k)), np.zeros((k, s))
     by_symbol = np.ascontiguousarray(model.emit.T)
     for _, lengths, table in batches_of(symbols):
-        _, states, scales, live = forward(model, lengths, table, keep=True)
+        found, states, scales, live = forward(model, lengths, table, keep=True)
+        likelihood += found.sum()
         after = np.ones((len(lengths), k))
         for t in range(len(table) - 1, 0, -1):
             n = live[t]
@@ -204,32 +208,35 @@ def expected_counts(model: Model, symbols: list[bytes]) -> tuple[np.ndarray, np.
         flat = table.ravel()
         for z in range(k):
             emit[z] += np.bincount(flat, weights=states[:, :, z].ravel(), minlength=s)
-    return start, move, emit
+    return np.array([-likelihood]), start, move, emit
 
 
-def train(encoded: DataFrame, symbols: int, states: int = STATES, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch on all training texts."""
+def train(encoded: DataFrame, symbols: int, states: int = STATES, least_gain: float = LEAST_GAIN) -> Model:
+    """Baum-Welch on all training texts, until a round gains little."""
     model = Model.first(states, symbols)
     spark = encoded.sparkSession
-    for _ in range(rounds):
+    size, before = 1 + states + states * states + states * symbols, np.inf
+    while True:
         held = spark.sparkContext.broadcast(model)
 
         def add_up(batches: Iterator[pd.DataFrame], held=held) -> Iterator[pd.DataFrame]:
-            total = np.zeros(states + states * states + states * symbols)
+            total = np.zeros(size)
             for batch in batches:
                 total += np.concatenate([x.ravel() for x in expected_counts(held.value, batch["symbols"].tolist())])
             yield pd.DataFrame({"k": np.flatnonzero(total), "v": total[total > 0]})
 
         rows = (encoded.where("training").select("symbols").mapInPandas(add_up, "k int, v double")
                 .groupBy("k").agg(F.sum("v").alias("v")).toPandas())
-        total = np.zeros(states + states * states + states * symbols)
+        total = np.zeros(size)
         total[rows["k"]] = rows["v"]
-        start, move, emit = np.split(total, [states, states + states * states])
+        doubt, start, move, emit = np.split(total, np.cumsum([1, states, states * states]))
         model = Model.from_counts(start, move.reshape(states, states), emit.reshape(states, symbols))
-    return model
+        if before - doubt[0] <= least_gain * doubt[0]:
+            return model
+        before = doubt[0]
 
 
-def score(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
+def score(docs: DataFrame, states: int = STATES, least_gain: float = LEAST_GAIN) -> DataFrame:
     """Scores of all texts (doc_id, text) by a model of those where ``training`` is true.
 
     Words are runs of non-blank characters with A-Z lower-cased, and each text
@@ -244,7 +251,7 @@ def score(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> DataFr
     counts = materialize(count_words(docs.where("training")), f"{folder}/counts")
     v = vocabulary(counts, docs.where("training").count())
     encoded = materialize(encode(docs, spark.sparkContext.broadcast(v)), f"{folder}/encoded")
-    model = spark.sparkContext.broadcast(train(encoded, v.size, states, rounds))
+    model = spark.sparkContext.broadcast(train(encoded, v.size, states, least_gain))
 
     @F.pandas_udf("double")
     def likelihood(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

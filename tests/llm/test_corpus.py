@@ -4,6 +4,8 @@ import math
 import os
 import random
 import re
+import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablealg.llm import (decontaminate, languages, markov, neighbours, packing, private_data, quality, sharding, shingle_join,
                           stages, url_rules)
+from tablealg.llm.tokens import each_text, letter_classes
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "tu") for b in ("ren", "sol", "dak") for c in ("a", "is", "or", "um")]
 
@@ -57,7 +60,8 @@ def test_positions_in_shards_have_no_gaps(spark):
 def test_packed_pieces_rebuild_every_document(spark, tokenizer_file):
     from tokenizers import Tokenizer
 
-    texts = [text(k, 5 + 9 * k % 200) for k in range(60)] + [None, "", "  \n ", text(1, 900), "ÄB.c,d é 12's ...", text(3), text(3)]
+    texts = [text(k, 5 + 9 * k % 200) for k in range(60)] + [None, "", "  \n ", text(1, 900), "ÄB.c,d é 12's ...", text(3), text(3),
+              "an <|ENDOFTEXT|> x<|endoftext|>. <|EndOfText|>, AB"]
     pieces = packing.token_pieces(frame(spark, texts), tokenizer_file, capacity=256, keep_ids=True).cache()
     packed = packing.pack(pieces, capacity=256).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -140,6 +144,18 @@ def test_identifiers_match_plain_expressions(spark):
         assert row.s == ",".join(f"{kind}:{a}:{b}" for a, _, b, kind in want)
 
 
+def test_texts_full_of_identifiers_take_little_time(spark):
+    """The addresses are counted up, not anyone's."""
+    addresses = [f"10.{k // 62500}.{k // 250 % 250}.{k % 250}" for k in range(30_000)]
+    docs = frame(spark, [" é, ".join(addresses), "no address"])
+    started = time.time()
+    clean = {r.doc_id: r.text for r in private_data.sanitise(docs).collect()}
+    assert clean == {0: " é, ".join(["[ip]"] * 30_000), 1: "no address"}
+    places = docs.select(private_data.identifiers(F.col("text")).alias("s")).first().s
+    assert [places[0].start, places[1].start, places[-1].value] == [0, len(addresses[0]) + 4, addresses[-1]]
+    assert time.time() - started < 60
+
+
 def test_words_that_reveal_an_identifier_are_removed(spark):
     """The address and the name beside it are invented."""
     told = [f"{text(k, 12)} Zarquon x9@mail.example {text(50 + k, 12)}" for k in range(8)]
@@ -210,6 +226,31 @@ def test_reordered_benchmark_passages_are_found(spark):
         assert set(found) == {(0, 7), (5, 7)} and found[0, 7].coverage == 1.0 and found[0, 7].tiles >= 2
 
 
+def test_repeated_words_are_tiled_in_little_memory(spark, monkeypatch):
+    index = decontaminate.Items([7], ["ka " * 200], 5)
+    tracemalloc.start()
+    (_, _, tiles), = index.found_in(next(iter(each_text(["ka " * 80_000], letter_classes()))))
+    assert tiles == [(0, 0, 200)] and tracemalloc.get_traced_memory()[1] < 50e6
+    tracemalloc.stop()
+    rng = random.Random(6)
+    for _ in range(40):
+        a, b = (" ".join(rng.choices("xyz", k=n)) for n in (60, 30))
+        words, index = next(iter(each_text([a], letter_classes()))), decontaminate.Items([1], [b], 3)
+        found = []
+        for most in (0, 1 << 20):
+            monkeypatch.setattr(decontaminate, "MOST_SEEDS", most)
+            found.append(list(index.found_in(words)))
+        assert found[0] == found[1]
+
+
+def test_dense_groups_of_vectors_keep_every_link():
+    rng = np.random.default_rng(8)
+    x = neighbours.unit(np.ones((700, 40)) + rng.normal(size=(700, 40)) * 0.14)
+    i, j = neighbours.close_pairs(x, x[:300], np.eye(40), 0.98)
+    want = np.argwhere(x @ x[:300].T >= 0.98)
+    assert 0.1 < len(want) / 210_000 < 0.9 and sorted(zip(i, j)) == [tuple(p) for p in want]
+
+
 def test_documents_link_as_by_brute_force(spark):
     texts = []
     for k in range(12):
@@ -260,7 +301,7 @@ def test_forward_recursion_sums_all_paths_and_training_helps(spark):
     table = np.array(symbols)[:, None]
     assert math.isclose(markov.forward(model, np.array([4]), table)[0][0], math.log(paths))
     texts = [text(k) for k in range(60)] + [None, "", "newword"]
-    rows = markov.score(frame(spark, texts).withColumn("training", F.col("doc_id") < 50), states=2, rounds=2).collect()
+    rows = markov.score(frame(spark, texts).withColumn("training", F.col("doc_id") < 50), states=2).collect()
     counts = Counter(w for t in texts[:50] for w in [*t.split(), None])
     size = sum(counts.values()) + len(counts) + 1
     for r in rows:

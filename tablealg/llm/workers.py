@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tablealg.sources.tables import read_table
 
 
+#: Texts are long, so rows go to Python workers in batches of bounded bytes.  A session with a smaller limit keeps it.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
 def share_library(spark: SparkSession) -> None:
     """Add this library's folder to the module path of Python workers started from now on.
 
@@ -22,7 +26,15 @@ def share_library(spark: SparkSession) -> None:
         env["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit what a Python worker of this session gets at once."""
+    size = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if not 0 < size(spark.conf.get(BATCH_LIMIT)) <= BATCH_BYTES:
+        spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
+
+
 def read_for_workers(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read a table whose rows Python workers will handle."""
     share_library(spark)
+    bound_batches(spark)
     return read_table(spark, data_dir, name, columns)

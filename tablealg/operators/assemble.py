@@ -55,13 +55,13 @@ def vector_heads(vector_entries: DataFrame, systems: DataFrame) -> DataFrame:
     """One row per vector: ``vector_id, system_id, role, n``.
 
     ``n`` is the declared row count of the vector's system, else one more than
-    the largest index holding a non-null value.
+    the largest index of its rows.
     """
     seen = (vector_entries
             .groupBy("vector_id")
             .agg(F.first("system_id", ignorenulls=True).alias("system_id"),
                  F.first("role", ignorenulls=True).alias("role"),
-                 F.max(F.when(F.col("v").isNotNull(), F.col("i"))).alias("max_i")))
+                 F.max("i").alias("max_i")))
     declared = systems.select("system_id", F.col("n_rows").alias("declared"))
     return (seen.join(declared, "system_id", "left")
             .select("vector_id", "system_id", "role",

@@ -16,7 +16,7 @@ cells AS (
 COMPLETE_VECTORS = """
 vheads AS (
   SELECT vector_id, any_value(system_id) AS system_id, any_value(role) AS role,
-         max(CASE WHEN v IS NOT NULL THEN i END) AS max_i
+         max(i) AS max_i
   FROM vector_entries GROUP BY vector_id),
 vsized AS (
   SELECT h.vector_id, h.system_id, h.role, coalesce(s.n_rows, h.max_i + 1) AS n

@@ -89,6 +89,8 @@ def test_vectors_are_completed_with_zeros(spark):
     heads = vector_heads(ve, systems)
     got = sorted((r.i, r.x) for r in complete_vectors(vector_sums(ve), heads.select("vector_id", "n")).collect())
     assert got == [(0, 2.0), (1, 0.0), (2, 0.0), (3, 1.0)]
+    undeclared = ve.limit(1).unionByName(ve.limit(1).selectExpr("8L value_id", "vector_id", "system_id", "role", "6L i", "null v"))
+    assert vector_heads(undeclared, systems.where("false")).first().n == 7
 
 
 def test_stencil_sweep_matches_matrix_sweep(spark):

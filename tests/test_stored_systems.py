@@ -6,7 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tablealg.plans import publishing, refresh
+from tablealg.plans import publishing, refresh, text_jobs
 
 EARLY, LATE = refresh.CUTOFF - timedelta(days=3), refresh.CUTOFF
 SYSTEMS = "system_id long, name string, kind string, n_rows long, n_cols long, tile_rows int, tile_cols int"
@@ -62,6 +62,12 @@ def test_only_solvable_matrices_are_published(spark, store, tmp_path):
     assert [(r.file_id, r.line_no) for r in spark.read.parquet(f"{home}/quarantine").collect()] == [(1, 4)]
 
 
+def test_files_without_a_valid_line_survive_the_round_trip(spark, store, tmp_path):
+    source = store(text_files=[(1, "a", 10, None, "matrix", "col row", 1, EARLY)], file_lines=[(1, 1, "x y"), (1, 2, " ")])
+    rows = text_jobs.text_round_trip_check(spark, source, str(tmp_path / "out")).collect()
+    assert [tuple(r) for r in rows] == [(1, 0, 1, True)]
+
+
 def test_only_changed_systems_are_swept_again(spark, store, tmp_path, monkeypatch):
     rng, entries, values, b = np.random.default_rng(5), [], [], {}
     early, late = defaultdict(lambda: np.zeros((4, 4))), defaultdict(lambda: np.zeros((4, 4)))

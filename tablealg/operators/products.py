@@ -2,7 +2,8 @@
 
 All products are equi-joins on an index followed by a grouped sum; Spark runs
 the sum partially on the map side, so a long row or a hot system is combined
-before the shuffle.  A vector side is broadcast only behind a row-count check.
+before the shuffle.  A vector side is broadcast only behind a row-count check,
+and a column with very many cells is dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ from tablealg.functions.numeric import positive_zero
 #: stay well under Spark's 8 GB broadcast limit and a typical executor heap.
 BROADCAST_ROWS = 4_000_000
 
+#: Cells of one column that a product leaves in one task, and the most columns
+#: that are split: with more cells in all, only larger columns are.
+COLUMN_CELLS = 1 << 18
+HOT_COLUMNS = 100_000
+
 
 def maybe_broadcast(df: DataFrame, rows: int | None, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only when the row count is known and below ``limit``."""
@@ -24,17 +30,32 @@ def maybe_broadcast(df: DataFrame, rows: int | None, limit: int = BROADCAST_ROWS
     return df
 
 
-def matvec(cells: DataFrame, x: DataFrame, keys: list[str], broadcast_rows: int | None = None,
-           x_col: str = "x", out_col: str = "y") -> DataFrame:
+def spread_columns(cells: DataFrame, x: DataFrame, keys: list[str], most: int) -> tuple[DataFrame, DataFrame]:
+    """Deal columns with more than ``most`` cells over several parts, and copy their vector value to each.
+
+    Both tables have ``*keys, j`` and get ``_part``, to be joined on as well.
+    """
+    column = [*keys, "j"]
+    hot = (cells.groupBy(*column).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most)
+           .select(*column, F.ceil(F.col("_n") / most).cast("int").alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = cells.join(F.broadcast(hot), column, "left").withColumn("_part", F.pmod(F.xxhash64("i"), parts).cast("int"))
+    copied = x.join(F.broadcast(hot), column, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("_parts"), copied.drop("_parts")
+
+
+def matvec(cells: DataFrame, x: DataFrame, keys: list[str], x_col: str = "x", out_col: str = "y",
+           column_cells: int = COLUMN_CELLS) -> DataFrame:
     """Sparse product ``y[keys, i] = sum_j A[keys, i, j] * x[keys, j]``.
 
     ``cells`` holds ``*keys, i, j, v`` and ``x`` holds ``*keys, i, x_col``.  Only
     rows of ``A`` with at least one matching ``x`` appear; callers left-join
-    the result to their index grid and treat a missing row as 0.
+    the result to their index grid and treat a missing row as 0.  Cells are
+    read three times, so they should be a stored table.
     """
-    xs = x.select(*keys, F.col("i").alias("j"), F.col(x_col).alias("_x"))
-    xs = maybe_broadcast(xs, broadcast_rows) if broadcast_rows is not None else xs
-    return (cells.join(xs, keys + ["j"])
+    most = max(column_cells, cells.count() // HOT_COLUMNS)
+    dealt, xs = spread_columns(cells, x.select(*keys, F.col("i").alias("j"), F.col(x_col).alias("_x")), keys, most)
+    return (dealt.join(xs, [*keys, "j", "_part"])
             .groupBy(*keys, "i")
             .agg(F.sum(F.col("v") * F.col("_x")).alias(out_col)))
 

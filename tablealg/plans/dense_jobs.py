@@ -1,13 +1,15 @@
 """Dense vectors in sets: outer products, Gram matrices, weighted sums, ridge fits.
 
-A set of dense rows is a dense matrix with one row per ``k``.  Products over
-rows are sums of per-row outer products: each row expands into ``width^2``
-products, which Spark sums partially per task before one shuffle, so a set
-holding most of the rows is combined where its rows live.
+A set of dense rows is a dense matrix with one row per ``k``.  A Gram matrix is
+a sum over rows: every task adds up its own rows as one small matrix per set, and
+only these matrices are shuffled, so a set holding most of the rows is combined
+where its rows live.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -20,6 +22,9 @@ from tablealg.workspace import output_dir, write_table
 
 S = ["set_id"]
 
+#: Numbers in the partial sums that a task holds before it passes them on.
+HELD_SUMS = 1 << 22
+
 
 def unique_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rows with each ``(set_id, k)`` once (repeats are copies)."""
@@ -60,9 +65,42 @@ def zip_dense_rows(spark: SparkSession, data_dir: str, a: int | None = None, b:
     return left.join(right, "k")
 
 
-def gram(rows: DataFrame, keys: list[str], vec: str = "x") -> DataFrame:
-    """``*keys, a, b, g = sum over rows of x[a] * x[b]``."""
-    prods = layout.outer_products(rows, keys, vec)
+def partial_grams(rows: DataFrame, keys: list[str], vec: str = "x") -> DataFrame:
+    """``*keys, a, b, v``: sums of products ``x[a] * x[b]``, one small matrix per task, key and vector width.
+
+    Vectors have no null elements.
+    """
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows_of(sums: dict) -> pd.DataFrame:
+            return pd.DataFrame([(*key, g.ravel()) for key, g in sums.items()], columns=[*keys, "width", "g"])
+
+        sums: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for key, own in batch.groupby([*keys, "width"], sort=False, dropna=False):
+                x = np.stack(own[vec].to_numpy())
+                sums[key] = sums.get(key, 0) + x.T @ x
+            if sum(g.size for g in sums.values()) > most:
+                yield rows_of(sums)
+                sums = {}
+        yield rows_of(sums)
+
+    most, types = HELD_SUMS, dict(rows.dtypes)
+    schema = ", ".join([*[f"{k} {types[k]}" for k in keys], "width int, g array<double>"])
+    sums = rows.select(*keys, F.size(vec).alias("width"), vec).where("width > 0").mapInPandas(add, schema)
+    return (sums.select(*keys, "width", F.posexplode("g").alias("_at", "v"))
+            .select(*keys, F.floor(F.col("_at") / F.col("width")).cast("int").alias("a"), (F.col("_at") % F.col("width")).alias("b"), "v"))
+
+
+def gram(rows: DataFrame, keys: list[str], vec: str = "x", nulls: bool = False) -> DataFrame:
+    """``*keys, a, b, g = sum over rows of x[a] * x[b]``.
+
+    With ``nulls``, vectors may have null elements, whose products don't count.
+    """
+    if nulls:
+        gaps = F.exists(vec, lambda e: e.isNull())
+        prods = partial_grams(rows.where(~gaps), keys, vec).unionByName(layout.outer_products(rows.where(gaps), keys, vec))
+    else:
+        prods = partial_grams(rows, keys, vec)
     return prods.groupBy(*keys, "a", "b").agg(F.sum("v").alias("g"))
 
 
@@ -84,7 +122,7 @@ def embeddings_gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     emb = tables.read_table(spark, data_dir, "embeddings", ["embedding"])
     scaled = emb.select(F.transform("embedding", lambda e: F.floor(e.cast("double") * 1024.0).cast("double"))
                         .alias("x"))
-    return gram(scaled, [], "x")
+    return gram(scaled, [], "x", nulls=True)
 
 
 def _solve_normal_equations(lam: float):

@@ -16,11 +16,11 @@ from tablealg.operators import aggregates as agg
 from tablealg.operators import layout
 from tablealg.operators.assemble import (latest_tiles, tile_cells,
                                          vector_heads, vector_sums)
-from tablealg.operators.products import matmul, matrix_add as add_cells, vector_add as add_vectors
+from tablealg.operators.products import matmul, matrix_add as add_cells, matvec, vector_add as add_vectors
 from tablealg.plans import common
 from tablealg.plans.systems import system_matrix, system_row
 from tablealg.sources import tables
-from tablealg.workspace import output_dir, write_table
+from tablealg.workspace import materialize, output_dir, scratch_dir, write_table
 
 K = ["system_id"]
 
@@ -270,7 +270,7 @@ def matrix_add(spark: SparkSession, data_dir: str, a: int = 42, b: int = 42, bet
 def sparse_matvec(spark: SparkSession, data_dir: str, system_id: int = 42, vector_id: int = 4200) -> DataFrame:
     """``y = A x`` for one stored system and one stored vector: ``i, y`` for every row."""
     row = system_row(spark, data_dir, system_id)
-    cells = system_matrix(spark, data_dir, system_id)
+    cells = materialize(system_matrix(spark, data_dir, system_id), scratch_dir(spark, "product"))
     seen = cells.agg(F.max("i").alias("mi"), F.max("j").alias("mj"),
                      F.min(F.least("i", "j")).alias("lo")).first()
     n_rows = row["n_rows"] if row["n_rows"] is not None else (-1 if seen["mi"] is None else seen["mi"]) + 1
@@ -283,8 +283,7 @@ def sparse_matvec(spark: SparkSession, data_dir: str, system_id: int = 42, vecto
     if head is None or head["n"] != n_cols:
         raise ValueError(f"vector {vector_id} does not have length {n_cols}")
     x = vector_sums(ve).where((F.col("i") >= 0) & (F.col("i") < n_cols))
-    prod = (cells.join(x.select(F.col("i").alias("j"), "x"), "j")
-            .groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("y")))
+    prod = matvec(cells, x, [])
     grid = spark.range(n_rows).select(F.col("id").alias("i"))
     return grid.join(prod, "i", "left").select("i", positive_zero(F.coalesce("y", F.lit(0.0))).alias("y"))
 
@@ -296,8 +295,7 @@ def _square_in_shape(spark: SparkSession, data_dir: str, cells: DataFrame) -> Da
 
 def _product_over(cells: DataFrame, x: DataFrame, sizes: DataFrame) -> DataFrame:
     """``system_id, i, ax`` for every index of each system in ``sizes`` (0 for empty rows)."""
-    prod = (cells.join(x.select("system_id", F.col("i").alias("j"), "x"), ["system_id", "j"])
-            .groupBy("system_id", "i").agg(F.sum(F.col("v") * F.col("x")).alias("ax")))
+    prod = matvec(cells, x, K, out_col="ax")
     return (index_grid(sizes.select("system_id", "n"), K, "n", "i")
             .join(prod, K + ["i"], "left")
             .select("system_id", "i", F.coalesce("ax", F.lit(0.0)).alias("ax")))
@@ -305,7 +303,7 @@ def _product_over(cells: DataFrame, x: DataFrame, sizes: DataFrame) -> DataFrame
 
 def matvec_all_x0(spark: SparkSession, data_dir: str) -> DataFrame:
     """``A x0`` for every system with a start vector: ``system_id, i, y``."""
-    cells = common.all_cells(spark, data_dir)
+    cells = materialize(common.all_cells(spark, data_dir), scratch_dir(spark, "product"))
     sh = common.shapes(tables.systems(spark, data_dir), cells)
     ok = sh.where(F.col("in_shape") & F.col("finite")).select("system_id", F.col("n_rows").alias("n"), "n_cols")
     x0 = common.vectors_on(spark, data_dir, ok.select("system_id", F.col("n_cols").alias("n")), "x0")
@@ -315,7 +313,7 @@ def matvec_all_x0(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     """``system_id, residual = ||A x - b||`` with ``x`` the start vector or zero."""
-    cells = common.all_cells(spark, data_dir)
+    cells = materialize(common.all_cells(spark, data_dir), scratch_dir(spark, "product"))
     sizes = _square_in_shape(spark, data_dir, cells).select("system_id", "n")
     b = common.vectors_on(spark, data_dir, sizes, "rhs")
     sizes = sizes.join(b.select("system_id").distinct(), "system_id", "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tablealg.operators import layout, products, stencil
 from tablealg.operators.assemble import assemble_matrix, complete_vectors, vector_heads, vector_sums
+from tablealg.plans import dense_jobs
 from tablealg.sources import generators, textio
 
 
@@ -134,3 +135,23 @@ def test_random_rows_do_not_depend_on_partitioning(spark):
     b = generators.random_rows(spark, 50, 4, 7).repartition(7).collect()
     assert sorted((r.k, tuple(r.values)) for r in a) == sorted((r.k, tuple(r.values)) for r in b)
     assert all(0.0 <= v < 1.0 for r in a for v in r.values)
+
+
+def test_full_columns_are_dealt_over_parts(spark):
+    full = [(i, 3, 1.0 + i) for i in range(1000)] + [(i, i, 2.0) for i in range(1000) if i != 3]
+    a = spark.createDataFrame(full, "i bigint, j bigint, v double")
+    x = spark.createDataFrame([(i, float(i % 7)) for i in range(1000)], "i bigint, x double")
+    dealt, copied = products.spread_columns(a, x.withColumnRenamed("i", "j"), [], 100)
+    assert dealt.groupBy("j", "_part").count().agg({"count": "max"}).first()[0] < 200
+    assert copied.count() == 999 + 10
+    got = {r.i: r.y for r in products.matvec(a, x, [], column_cells=100).collect()}
+    assert got == {i: 3.0 * (1 + i) + (2.0 * (i % 7) if i != 3 else 0.0) for i in range(1000)}
+
+
+def test_gram_matrices_from_partial_sums(spark, monkeypatch):
+    rows = [(1, [1.0, 2.0]), (1, [3.0, -1.0]), (2, [2.0]), (2, []), (2, None), (None, [5.0]), (3, [None, 4.0]), (3, [1.0, 1.0])]
+    monkeypatch.setattr(dense_jobs, "HELD_SUMS", 1)
+    frame = spark.createDataFrame(rows, "s int, x array<double>")
+    got = {(r.s, r.a, r.b): r.g for r in dense_jobs.gram(frame, ["s"], nulls=True).collect()}
+    assert got == {(1, 0, 0): 10.0, (1, 0, 1): -1.0, (1, 1, 0): -1.0, (1, 1, 1): 5.0, (2, 0, 0): 4.0, (None, 0, 0): 25.0,
+                   (3, 0, 0): 1.0, (3, 0, 1): 1.0, (3, 1, 0): 1.0, (3, 1, 1): 17.0}

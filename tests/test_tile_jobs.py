@@ -1,7 +1,12 @@
-"""Tile-by-tile products on a small matrix with known results."""
+"""Tile-by-tile products on a small matrix with known results, and squares of stored matrices against SQL."""
 
+import pytest
+
+from tablealg.plans import matrix_jobs
 from tablealg.plans.tile_jobs import tile_block_product_check
 
+from compare import duck, rows_equal
+
 SYSTEMS = ("system_id bigint, name string, kind string, n_rows bigint, n_cols bigint, tile_rows int, tile_cols int, "
            "created_ts timestamp, note string")
 TILES = "system_id bigint, bi bigint, bj bigint, cells array<struct<r int, c int, v double>>, written_ts timestamp"
@@ -32,3 +37,22 @@ def test_tiles_times_a_vector(spark, tmp_path):
 def test_both_products_agree_on_stored_tiles(spark, sf, tmp_path):
     got = tile_block_product_check(spark, sf, str(tmp_path / "out"))
     assert got.where("not same").count() == 0 and got.count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_squares_of_tiled_matrices(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    want = duck(source).execute("""
+        WITH cells AS (
+            SELECT DISTINCT system_id, bi, bj, cells FROM tiles
+            QUALIFY written_ts = max(written_ts) OVER (PARTITION BY system_id, bi, bj)),
+        a AS (
+            SELECT system_id, tile_rows AS h, tile_cols AS w, bi * tile_rows + c.r AS i, bj * tile_cols + c.c AS j, sum(c.v) AS v
+            FROM (SELECT system_id, bi, bj, unnest(cells) AS c FROM cells) JOIN systems USING (system_id)
+            WHERE kind = 'tiled' AND c.v IS NOT NULL AND c.r >= 0 AND c.r < tile_rows AND c.c >= 0 AND c.c < tile_cols GROUP BY ALL)
+        SELECT l.system_id, l.i // l.h, r.j // r.w, l.i % l.h, r.j % r.w, sum(l.v * r.v)
+        FROM a l JOIN a r ON l.system_id = r.system_id AND l.j = r.i GROUP BY l.system_id, l.i, r.j, l.h, r.w""").fetchall()
+    rows = matrix_jobs.tiled_matrix_square(spark, source).collect()
+    assert all(list(t.cells) == sorted(t.cells, key=lambda c: (c.r, c.c)) for t in rows)
+    ok, why = rows_equal([(t.system_id, t.bi, t.bj, *c) for t in rows for c in t.cells], want)
+    assert ok, why

@@ -11,6 +11,7 @@ from tablealg.streaming import ingest
 from compare import rows_equal
 
 STREAMS = {
+    "stream_late_arrivals": ("matrix_entries", "entry_id"),
     "stream_assemble_matrix": ("matrix_entries", "entry_id"),
     "stream_assemble_vectors": ("vector_entries", "value_id"),
 }

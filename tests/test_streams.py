@@ -11,6 +11,7 @@ from tablealg.streaming import ingest
 from compare import rows_equal
 
 STREAMS = {
+    "stream_row_sums": ("matrix_entries", "entry_id"),
     "stream_hourly_ingest_stats": ("matrix_entries", "entry_id"),
     "stream_late_arrivals": ("matrix_entries", "entry_id"),
     "stream_assemble_matrix": ("matrix_entries", "entry_id"),

@@ -94,6 +94,17 @@ def test_vectors_are_completed_with_zeros(spark):
     assert vector_heads(undeclared, systems.where("false")).first().n == 7
 
 
+def test_vectors_are_completed_across_chunks_without_shuffling_zeros(spark):
+    sums = spark.createDataFrame([(1, -1, 9.0), (1, 3, 1.0), (1, 4, 2.0), (1, 10, 3.0), (1, 11, 9.0), (3, 0, 9.0)],
+                                 "vector_id bigint, i bigint, x double")
+    heads = spark.createDataFrame([(1, "a", 11), (2, None, 5), (4, "b", 0)], "vector_id bigint, name string, n bigint")
+    whole = complete_vectors(sums, heads, chunk=4)
+    want = [(1, "a", i, {3: 1.0, 4: 2.0, 10: 3.0}.get(i, 0.0)) for i in range(11)] + [(2, None, i, 0.0) for i in range(5)]
+    assert sorted(tuple(r) for r in whole.select("vector_id", "name", "i", "x").collect()) == want
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Exchange")
+
+
 def test_stencil_sweep_matches_matrix_sweep(spark):
     n = 11
     x = np.cos(np.arange(n))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tablealg.plans import dense_jobs, requests, solve_jobs, tpch_jobs
+from tablealg.plans import dense_jobs, matrix_jobs, requests, solve_jobs, tpch_jobs
 from tablealg.sources import tables
 from tablealg.streaming import ingest
 
@@ -148,3 +148,9 @@ def test_plain_requests_match_numpy_brute_force(spark, data_root, tmp_path):
         assert got.residual == pytest.approx(res, rel=1e-9, abs=1e-12), q.request_id
         checked += 1
     assert checked >= 3
+
+
+def test_distinct_cells_are_sketched_per_system(spark, odd):
+    plan = matrix_jobs.approx_distinct_cells(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("entry_id" in line.split("functions=")[0] for line in sketches)

@@ -150,6 +150,12 @@ def test_plain_requests_match_numpy_brute_force(spark, data_root, tmp_path):
     assert checked >= 3
 
 
+@pytest.mark.parametrize("job", [matrix_jobs.affine_vector])
+def test_zeros_of_vectors_are_made_after_the_last_shuffle(spark, odd, job):
+    plan = job(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Exchange")
+
+
 def test_distinct_cells_are_sketched_per_system(spark, odd):
     plan = matrix_jobs.approx_distinct_cells(spark, odd)._jdf.queryExecution().executedPlan().toString()
     sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]

@@ -150,7 +150,7 @@ def test_plain_requests_match_numpy_brute_force(spark, data_root, tmp_path):
     assert checked >= 3
 
 
-@pytest.mark.parametrize("job", [matrix_jobs.affine_vector])
+@pytest.mark.parametrize("job", [matrix_jobs.affine_vector, matrix_jobs.vector_add])
 def test_zeros_of_vectors_are_made_after_the_last_shuffle(spark, odd, job):
     plan = job(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Exchange")

@@ -9,10 +9,17 @@ very many links is not gathered in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from tablealg.workspace import materialize, scratch_dir
 
+#: Links that are looked at together when they are thinned out.
+MOST_LINKS = 1_000_000
+
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
     """One step on links (a, b): neighbours above (or up to) each node are linked to the smallest around it."""
@@ -48,3 +55,38 @@ def connected_components(links: DataFrame) -> DataFrame:
         raise RuntimeError("components did not settle within 100 steps")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())
+
+
+def thin_links(links: DataFrame, piece: int = 1 << 16) -> DataFrame:
+    """Fewer links (k, i, j) that connect the same indices i and j of each graph k.
+
+    Links of up to ``piece`` neighbouring indices meet in one task, which makes
+    stars of up to ``MOST_LINKS`` links at a time.  Long chains thus shrink before
+    links are followed across the cluster, which takes more steps the longer they are.
+    """
+    def stars(links: pd.DataFrame) -> pd.DataFrame:
+        """Links (k, i, j) from every index to the smallest one that these links connect it with."""
+        ends = pd.DataFrame({"k": np.tile(links["k"], 2), "i": np.concatenate([links["i"], links["j"]])})
+        nodes = ends.drop_duplicates().sort_values(["k", "i"], ignore_index=True)
+        a, b = np.split(ends.groupby(["k", "i"]).ngroup().to_numpy(), 2)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        nodes["j"] = nodes["i"].to_numpy()[root]
+        return nodes[nodes["i"] != nodes["j"]]
+
+    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += len(batch)
+            if rows >= MOST_LINKS:
+                yield stars(pd.concat(held))
+                held, rows = [], 0
+        if rows:
+            yield stars(pd.concat(held))
+
+    near = links.select("k", "i", "j").repartition("k", F.floor(F.col("i") / piece)).sortWithinPartitions("k", "i")
+    return near.mapInPandas(thin, "k bigint, i bigint, j bigint")

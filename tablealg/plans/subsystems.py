@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tablealg.functions.grid import index_grid
 from tablealg.functions.numeric import nonzero
 from tablealg.operators.assemble import assemble_matrix
-from tablealg.operators.components import connected_components
+from tablealg.operators.components import connected_components, thin_links
 from tablealg.sources import tables
 from tablealg.workspace import materialize, scratch_dir
 
@@ -37,6 +37,7 @@ def independent_subsystems(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = tables.matrix_entries(spark, data_dir)
     sizes = materialize(square_systems(tables.systems(spark, data_dir), entries), scratch_dir(spark, "square"))
     cells = assemble_matrix(entries.join(sizes, "system_id", "left_semi")).where((F.col("i") != F.col("j")) & nonzero(F.col("v")))
+    cells = thin_links(cells.withColumnRenamed("system_id", "k")).withColumnRenamed("k", "system_id")
     links = cells.select(*[F.struct("system_id", F.col(c).alias("i")).alias(end) for c, end in (("i", "a"), ("j", "b"))])
     found = connected_components(links).select("node.*", F.col("component.i").alias("part"))
     linked = found.groupBy("system_id", "part").agg(F.count("*").alias("part_size"))

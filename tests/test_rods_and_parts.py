@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tablealg.operators import heat_tiles, stencil_tiles
+from tablealg.operators import components, heat_tiles, stencil_tiles
 from tablealg.plans import heat, outdated, subsystems
 
 from compare import duck, rows_equal
@@ -97,3 +97,14 @@ def test_outdated_solves(spark, data_root, folder):
     con.execute(f"CREATE VIEW solve_history AS SELECT * FROM '{source}/solve_history.parquet'")
     ok, why = rows_equal(outdated.outdated_solves_report(spark, source).collect(), con.execute(outdated.OUTDATED_SOLVES_SQL).fetchall())
     assert ok, why
+
+
+def test_chains_shrink_to_stars_before_links_are_followed(spark):
+    order = np.random.default_rng(2).permutation(3000).tolist()
+    links = spark.createDataFrame([(k, i + 1, i) for i in order if i != 1000 for k in (1, 2)], "k long, i long, j long").coalesce(3)
+    want = {(k, i, 0 if i <= 1000 else 1001) for k in (1, 2) for i in range(1, 3001) if i != 1001}
+    assert {tuple(r) for r in components.thin_links(links).collect()} == want
+    # cut into pieces, the links still connect the same indices
+    thin = components.thin_links(links, piece=700).selectExpr("struct(k, i) a", "struct(k, j as i) b")
+    found = components.connected_components(thin).selectExpr("node.k", "node.i", "component.i as part")
+    assert {tuple(r) for r in found.where("i <> part").collect()} == want

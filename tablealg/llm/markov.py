@@ -170,21 +170,24 @@ def batches_of(symbols: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, n
 
 
 def forward(model: Model, lengths: np.ndarray, table: np.ndarray, keep: bool = False):
-    """Scaled forward recursion: natural log likelihoods and, on request, all states and scales."""
-    emit = np.ascontiguousarray(model.emit.T)
+    """Scaled forward recursion: natural log likelihoods and, on request, all states, scales and emissions.
+
+    A position's numbers lie state by state, so that every step works on long rows of texts.
+    """
     live = np.searchsorted(-lengths, -np.arange(len(table)), side="left")
-    total = np.zeros(len(lengths))
-    states = np.zeros((*table.shape, len(model.start))) if keep else None
-    scales = np.ones(table.shape) if keep else None
-    now = np.tile(model.start, (len(lengths), 1))
+    scales = np.ones(table.shape)
+    shape = (len(table), len(model.start), len(lengths))
+    states, emitted = (np.zeros(shape), np.empty(shape)) if keep else (None, None)
+    move, now = np.ascontiguousarray(model.move.T), None
     for t, n in enumerate(live):
-        now = (now[:n] if t == 0 else now[:n] @ model.move) * emit[table[t, :n]]
-        scale = now.sum(axis=1)
-        now /= scale[:, None]
-        total[:n] += np.log(scale)
+        emit = np.take(model.emit, table[t, :n], axis=1)
+        now = (model.start[:, None] if t == 0 else move @ now[:, :n]) * emit
+        scale = now.sum(axis=0)
+        now /= scale
+        scales[t, :n] = scale
         if keep:
-            states[t, :n], scales[t, :n] = now, scale
-    return total, states, scales, live
+            states[t, :, :n], emitted[t, :, :n] = now, emit
+    return np.log(scales).sum(axis=0), states, scales, emitted, live
 
 
 def expected_counts(model: Model, symbols: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -192,23 +195,23 @@ def expected_counts(model: Model, symbols: list[bytes]) -> tuple[np.ndarray, np.
     k, s = model.emit.shape
     likelihood = 0.0
     start, move, emit = np.zeros(k), np.zeros((k, k)), np.zeros((k, s))
-    by_symbol = np.ascontiguousarray(model.emit.T)
     for _, lengths, table in batches_of(symbols):
-        found, states, scales, live = forward(model, lengths, table, keep=True)
+        found, states, scales, emitted, live = forward(model, lengths, table, keep=True)
         likelihood += found.sum()
-        after = np.ones((len(lengths), k))
+        after = np.ones((k, len(lengths)))
         for t in range(len(table) - 1, 0, -1):
             n = live[t]
-            ahead = after[:n] * by_symbol[table[t, :n]] / scales[t, :n, None]
-            move += model.move * (states[t - 1, :n].T @ ahead)
-            states[t, :n] *= after[:n]
-            after[:n] = ahead @ model.move.T
+            ahead = after[:, :n] * emitted[t, :, :n]
+            ahead /= scales[t, :n]
+            move += states[t - 1, :, :n] @ ahead.T
+            states[t, :, :n] *= after[:, :n]
+            after[:, :n] = model.move @ ahead
         states[0] *= after
-        start += states[0].sum(axis=0)
+        start += states[0].sum(axis=1)
         flat = table.ravel()
         for z in range(k):
-            emit[z] += np.bincount(flat, weights=states[:, :, z].ravel(), minlength=s)
-    return np.array([-likelihood]), start, move, emit
+            emit[z] += np.bincount(flat, weights=states[:, z].ravel(), minlength=s)
+    return np.array([-likelihood]), start, model.move * move, emit
 
 
 def train(encoded: DataFrame, symbols: int, states: int = STATES, least_gain: float = LEAST_GAIN) -> Model:

@@ -300,6 +300,8 @@ def test_forward_recursion_sums_all_paths_and_training_helps(spark):
         paths += p
     table = np.array(symbols)[:, None]
     assert math.isclose(markov.forward(model, np.array([4]), table)[0][0], math.log(paths))
+    _, states, *_ = markov.forward(model, np.array([4, 2]), np.array([[0, 1], [2, 0], [1, 0], [1, 0]]), keep=True)
+    assert states.shape == (4, 2, 2) and np.allclose(states.sum(axis=1), [[1, 1], [1, 1], [1, 0], [1, 0]])
     texts = [text(k) for k in range(60)] + [None, "", "newword"]
     rows = markov.score(frame(spark, texts).withColumn("training", F.col("doc_id") < 50), states=2).collect()
     counts = Counter(w for t in texts[:50] for w in [*t.split(), None])
@@ -311,6 +313,25 @@ def test_forward_recursion_sums_all_paths_and_training_helps(spark):
         assert r.score < 0
 
 
+def test_expected_counts_sum_over_all_paths():
+    model, texts = markov.Model.first(2, 3), [[0, 2, 1], [1], [2, 2]]
+    start, move, emit = np.zeros(2), np.zeros((2, 2)), np.zeros((2, 3))
+    for symbols in texts:
+        weights = {}
+        for path in np.ndindex(*[2] * len(symbols)):
+            p = model.start[path[0]] * np.prod([model.emit[z, s] for z, s in zip(path, symbols)])
+            weights[path] = p * np.prod([model.move[a, b] for a, b in zip(path, path[1:])])
+        for path, p in weights.items():
+            share = p / sum(weights.values())
+            start[path[0]] += share
+            for a, b in zip(path, path[1:]):
+                move[a, b] += share
+            for z, s in zip(path, symbols):
+                emit[z, s] += share
+    found = markov.expected_counts(model, [np.array(s, dtype="<u2").tobytes() for s in texts])
+    assert all(np.allclose(x, y) for x, y in zip(found[1:], (start, move, emit)))
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer_file):
     none = frame(spark, []).withColumn("lang", F.lit("x"))
     items = spark.createDataFrame([], "item_id long, text string")

@@ -22,7 +22,7 @@ import os
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,11 +67,18 @@ class WordCachedTokenizer:
         self.folds_case = self._encode(["ÄBc"]) == self._encode(["äbc"])
         parts = self._encode(["ab.", "ab", ".", "ab,", ","])
         self.cuts_marks = parts[0] == parts[1] + parts[2] and parts[3] == parts[1] + parts[4]
+        probes = ["a", "ab", "the", "encyclopaedia", "qxzjkvwy"]
+        self.skips_steps = self._encode(probes) == self._encode_plain(probes)
 
     def _encode(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _encode_plain(self, words: list[str]) -> list[bytes]:
+        """As ``_encode``, straight from the model: only for small ASCII letters, which nothing before it changes or cuts."""
+        model = self.tokenizer.model
+        return [np.array([t.id for t in model.tokenize(word)], dtype="<u4").tobytes() for word in words]
+
     def _stem(self, word: str) -> tuple[str, str]:
         mark = word[-1:] if self.cuts_marks and word[-1:] in (".", ",") and word[-2:-1].isalpha() else ""
         stem = word[:-1] if mark else word
@@ -80,18 +87,31 @@ class WordCachedTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        words = text.replace("\n", " ").split(" ")
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of each text; words new to the cache are encoded once for all texts."""
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        self._learn(set().union(*split))
+        for words in split:
+            yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="<u4")
+
+    def forget(self) -> None:
+        """Free the remembered words, so that a worker without texts to encode holds none."""
+        self.words = {"": b""}
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of all ``words``."""
+        if len(self.words) > CACHED_WORDS:
+            self.forget()
         known = self.words
-        new = {w for w in words if w not in known}
-        if new:
-            if len(known) > CACHED_WORDS:
-                self.words = known = {"": b""}
-                new = set(words) - {""}
-            stems = {w: self._stem(w) for w in new}
-            missing = list({part for stem in stems.values() for part in stem if part not in known})
-            known.update(zip(missing, self._encode(missing)))
-            known.update({w: known[stem] + known[mark] for w, (stem, mark) in stems.items()})
-        return np.frombuffer(b"".join([known[w] for w in words]), dtype="<u4")
+        stems = {w: self._stem(w) for w in words.difference(known)}
+        missing = {part for stem in stems.values() for part in stem}.difference(known)
+        plain = [w for w in missing if self.skips_steps and w.isascii() and w.isalpha() and w.islower() and not self.added.search(w)]
+        others = list(missing.difference(plain))
+        known.update(zip(plain, self._encode_plain(plain)))
+        known.update(zip(others, self._encode(others)))
+        known.update({w: known[stem] + known[mark] for w, (stem, mark) in stems.items()})
 
 
 _tokenizers: dict[int, WordCachedTokenizer] = {}
@@ -123,17 +143,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
             texts = batch["text"].tolist()
             for a, b in grouped(texts):
                 rows = []
-                for doc_id, text in zip(batch["doc_id"].iloc[a:b], texts[a:b]):
-                    ids = np.append(tokenizer.encode(text or ""), np.uint32(end_id)).astype("<u4")
+                for doc_id, found in zip(batch["doc_id"].iloc[a:b], tokenizer.encode_all(texts[a:b])):
+                    ids = np.append(found, np.uint32(end_id)).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         part = ids[start:start + capacity]
                         row = (doc_id, piece, start, len(part), zlib.crc32(part.tobytes()))
-                        rows.append(row + (part.astype(np.int64),) * keep_ids)
+                        rows.append(row + (part.astype(np.int32),) * keep_ids)
                 names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
                 yield pd.DataFrame(rows, columns=names)
+        tokenizer.forget()
 
     kind = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<long>" * keep_ids
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     return docs.select("doc_id", "text").mapInPandas(cut, schema)
 
 

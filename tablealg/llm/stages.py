@@ -47,4 +47,4 @@ def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Pack the documents' tokens into sequences of 2,048; each piece carries its token ids."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = materialize(packing.token_pieces(docs, tokenizer_file, keep_ids=True), scratch_dir(spark, "pieces"))
-    return packing.pack(pieces)
+    return packing.pack(pieces).withColumn("ids", F.col("ids").cast("array<long>"))

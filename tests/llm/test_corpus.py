@@ -79,6 +79,30 @@ def test_packed_pieces_rebuild_every_document(spark, tokenizer_file):
     assert len({r.sequence_id for r in packed}) <= 1.1 * sum(r.length for r in packed) / 256 + 1
 
 
+def test_new_words_of_several_texts_are_encoded_once(tokenizer_file, monkeypatch):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer = packing.WordCachedTokenizer(file.read())
+    seen = []
+    for name in ("_encode", "_encode_plain"):
+        keep = getattr(tokenizer, name)
+        monkeypatch.setattr(tokenizer, name, lambda words, keep=keep: seen.extend(words) or keep(words))
+    texts = ["Harbour lights, harbour", "LIGHTS harbour.", None, "lights é3 harbour"]
+    found = [ids.tolist() for ids in tokenizer.encode_all(texts)]
+    assert found == [tokenizer.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert sorted(seen) == sorted({",", ".", "harbour", "lights", "é3"})
+
+
+def test_workers_keep_no_words_after_a_task(spark, tokenizer_file):
+    packing.token_pieces(frame(spark, [text(k) for k in range(40)]), tokenizer_file, keep_ids=True).count()
+
+    def held(batches):
+        for batch in batches:
+            words = max((len(t.words) for t in packing._tokenizers.values()), default=0)
+            yield batch.assign(words=words)[["words"]]
+
+    assert spark.range(40).mapInPandas(held, "words long").agg(F.max("words")).first()[0] <= 1
+
+
 def test_fitted_patterns_need_about_as_few_sequences_as_best_fit():
     """Even lengths are hard to pack: best-fit itself stays half a percent above the sum of lengths."""
     histogram = np.bincount(np.random.default_rng(1).integers(1, 512, 20_000), minlength=513)

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType
 
-from tablealg.operators.components import connected_components
+from tablealg.operators.components import connected_components, shorten_links
 from tablealg.llm.tokens import grouped_texts, shingles, space_classes
 from tablealg.workspace import materialize, scratch_dir
 
@@ -140,6 +140,8 @@ def verify(pairs: DataFrame, docs: DataFrame, outlines: DataFrame, words: int, p
              .select("a", "na", "b", "nb", most.alias("most")))
     pairs = materialize(pairs.where(100 * F.col("most") >= percent * (F.col("na") + F.col("nb") - F.col("most"))).drop("most"),
                         f"{folder}/pairs")
+    if pairs.isEmpty():
+        return pairs.select("a", "b")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     parts = materialize(fragments(docs.join(wanted, "doc_id", "left_semi"), words, fragment), f"{folder}/fragments")
     left = parts.select(F.col("doc_id").alias("a"), "fragment", F.col("shingles").alias("own"))
@@ -158,7 +160,7 @@ def split_groups(shared: DataFrame, links: DataFrame, path: str) -> tuple[DataFr
     members (b, cb) with that component as ``main``, each with its number of
     shingles (na, nb) and the shingle's place in its order (pa, pb).
     """
-    known = connected_components(links).withColumnRenamed("node", "doc_id")
+    known = connected_components(shorten_links(links)).withColumnRenamed("node", "doc_id")
     members = (shared.select("shingle", "doc_id", "n", "place").join(known, "doc_id", "left")
                .withColumn("component", F.coalesce("component", "doc_id")))
     main = (members.groupBy("shingle", "component").agg(F.count("*").alias("rows"))
@@ -186,34 +188,36 @@ def link(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFra
     starts = materialize(prefixes(docs, words, percent, rank).join(classes.select("doc_id", "n"), "doc_id"), f"{folder}/starts")
     outlines = starts.select("doc_id", "outline")
     entries = starts.select("doc_id", F.col("n").cast("int").alias("n"), F.posexplode("first").alias("place", "shingle"))
-    counts = classes.select("doc_id", "n")
 
     def compare(pairs: DataFrame, step: str) -> DataFrame:
-        """Links among pairs (a, b) of documents whose sizes are near enough."""
-        sized = (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-                 .join(counts.select(F.col("doc_id").alias("a"), F.col("n").alias("na")), "a")
-                 .join(counts.select(F.col("doc_id").alias("b"), F.col("n").alias("nb")), "b"))
+        """Links among pairs (a, na, b, nb) of documents whose sizes are near enough."""
         near = percent * F.greatest("na", "nb") <= 100 * F.least("na", "nb")
-        return verify(sized.where(near), docs, outlines, words, percent, fragment, f"{folder}/{step}")
-
-    heads = (entries.groupBy("shingle").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last"))
-             .where("head <> last").select("shingle", "head"))
+        ends = [F.struct(F.col(x).alias("id"), F.col(f"n{x}").alias("n")) for x in "ab"]
+        sized = (pairs.where(near).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+                 .selectExpr("a.id a", "a.n na", "b.id b", "b.n nb").distinct())
+        return verify(sized, docs, outlines, words, percent, fragment, f"{folder}/{step}")
+
+    heads = (entries.groupBy("shingle").agg(F.min("doc_id").alias("head"), F.min_by("n", "doc_id").alias("head_n"),
+                                            F.max("doc_id").alias("last"))
+             .where("head <> last").select("shingle", "head", "head_n"))
     shared = materialize(entries.join(heads, "shingle"), f"{folder}/shared")
-    links = compare(shared.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")), "heads")
+    pairs = shared.where("doc_id <> head").selectExpr("head a", "head_n na", "doc_id b", "n nb")
+    links = compare(pairs, "heads")
 
     outside, inside = split_groups(shared, links, f"{folder}/split")
-    guides = [F.min(F.struct(F.xxhash64(F.lit(k), "b"), "b"))["b"] for k in range(GUIDES)]
-    guides = (inside.where("cb = main").groupBy("shingle").agg(F.array_distinct(F.array(*guides)).alias("b")))
-    links = links.union(compare(outside.join(guides, "shingle").select("a", F.explode("b").alias("b")), "guides"))
+    guides = [F.min(F.struct(F.xxhash64(F.lit(k), "b"), F.struct("b", "nb").alias("guide")))["guide"] for k in range(GUIDES)]
+    guides = (inside.where("cb = main").groupBy("shingle").agg(F.array_distinct(F.array(*guides)).alias("guides")))
+    pairs = outside.join(guides, "shingle").select("a", "na", F.inline("guides"))
+    links = links.union(compare(pairs, "guides"))
 
     outside, inside = split_groups(shared, links, f"{folder}/rest_split")
     # All that two documents share follows their first common shingle, which bounds the overlap by its places.
     most = (100 + percent) * F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb"))
     rest = (outside.join(inside, "shingle").where("ca <> cb and (cb = main or a < b)")
             .where(most >= percent * (F.col("na") + F.col("nb"))))
-    links = links.union(compare(rest.select("a", "b"), "rest"))
+    links = links.union(compare(rest.select("a", "na", "b", "nb"), "rest"))
 
-    found = connected_components(links).withColumnRenamed("node", "first_id")
+    found = connected_components(shorten_links(links)).withColumnRenamed("node", "first_id")
     grouped = classes.select("digest", F.col("doc_id").alias("first_id")).join(found, "first_id", "left")
     return (sizes.join(grouped, "digest", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),

@@ -9,7 +9,7 @@ very many links is not gathered in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,14 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether links (a, b) from larger to smaller nodes are stars: each a has one link, to a node without any."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up > 1 or up + down > 1").agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Every linked node with the smallest node of its component, as (node, component).
 
@@ -43,27 +51,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     integers or structs of them; order, repeats and loops do not matter.
     """
     folder = scratch_dir(links.sparkSession, "components")
-    links = links.select("a", "b").where("a <> b").distinct()
-    before = None
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
     for step in range(100):
-        links = materialize(_star(_star(links, True), False), f"{folder}/{step}")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        links = materialize(_star(_star(links, True), False) if step else links, f"{folder}/{step}")
+        if _settled(links):
             break
-        before = now
     else:
         raise RuntimeError("components did not settle within 100 steps")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())
 
 
-def thin_links(links: DataFrame, piece: int = 1 << 16) -> DataFrame:
-    """Fewer links (k, i, j) that connect the same indices i and j of each graph k.
-
-    Links of up to ``piece`` neighbouring indices meet in one task, which makes
-    stars of up to ``MOST_LINKS`` links at a time.  Long chains thus shrink before
-    links are followed across the cluster, which takes more steps the longer they are.
-    """
+def _thinner() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The thinning of one task's links (k, i, j); made here, so workers need not import this module."""
     def stars(links: pd.DataFrame) -> pd.DataFrame:
         """Links (k, i, j) from every index to the smallest one that these links connect it with."""
         ends = pd.DataFrame({"k": np.tile(links["k"], 2), "i": np.concatenate([links["i"], links["j"]])})
@@ -78,6 +78,7 @@ def thin_links(links: DataFrame, piece: int = 1 << 16) -> DataFrame:
         return nodes[nodes["i"] != nodes["j"]]
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Stars of up to ``MOST_LINKS`` links at a time."""
         held, rows = [], 0
         for batch in batches:
             held.append(batch)
@@ -88,5 +89,25 @@ def thin_links(links: DataFrame, piece: int = 1 << 16) -> DataFrame:
         if rows:
             yield stars(pd.concat(held))
 
+    return thin
+
+
+def thin_links(links: DataFrame, piece: int = 1 << 16) -> DataFrame:
+    """Fewer links (k, i, j) that connect the same indices i and j of each graph k.
+
+    Links of up to ``piece`` neighbouring indices meet in one task, which makes
+    stars of up to ``MOST_LINKS`` links at a time.  Long chains thus shrink before
+    links are followed across the cluster, which takes more steps the longer they are.
+    """
     near = links.select("k", "i", "j").repartition("k", F.floor(F.col("i") / piece)).sortWithinPartitions("k", "i")
-    return near.mapInPandas(thin, "k bigint, i bigint, j bigint")
+    return near.mapInPandas(_thinner(), "k bigint, i bigint, j bigint")
+
+
+def shorten_links(links: DataFrame) -> DataFrame:
+    """Fewer links (a, b) that connect the same integer nodes: stars of all links that are in one task.
+
+    Tasks take about ``MOST_LINKS`` links each.  ``links`` is read twice and should be a written table.
+    """
+    tasks = -(-links.count() // MOST_LINKS) or 1
+    pairs = links.select(F.lit(0).cast("bigint").alias("k"), F.col("a").alias("i"), F.col("b").alias("j")).coalesce(tasks)
+    return pairs.mapInPandas(_thinner(), "k bigint, i bigint, j bigint").select(F.col("i").alias("a"), F.col("j").alias("b"))

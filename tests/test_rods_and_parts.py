@@ -108,3 +108,17 @@ def test_chains_shrink_to_stars_before_links_are_followed(spark):
     thin = components.thin_links(links, piece=700).selectExpr("struct(k, i) a", "struct(k, j as i) b")
     found = components.connected_components(thin).selectExpr("node.k", "node.i", "component.i as part")
     assert {tuple(r) for r in found.where("i <> part").collect()} == want
+
+
+def test_links_within_a_task_settle_without_a_shuffled_round(spark, tmp_path, monkeypatch):
+    written, write = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df, path: written.append(path) or write(df, path))
+    links = [(k, k + 1) for k in range(200)] + [(k + 1, k) for k in range(300, 400)] + [(500, 500), (7, 3), (7, 3)]
+    spark.createDataFrame(links, "a bigint, b bigint").repartition(5).write.parquet(str(tmp_path / "links"))
+    links = spark.read.parquet(str(tmp_path / "links"))
+    expected = {k: 0 for k in range(201)} | {k: 300 for k in range(300, 401)}
+    found = components.connected_components(components.shorten_links(links)).collect()
+    assert len(written) == 1 and len(found) == len(expected) and dict(map(tuple, found)) == expected
+    monkeypatch.setattr(components, "MOST_LINKS", 70)
+    found = components.connected_components(components.shorten_links(links)).collect()
+    assert len(found) == len(expected) and dict(map(tuple, found)) == expected
